@@ -47,3 +47,53 @@ def tokenize_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_page_html(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = read_table(spark, tables_dir, "pages")
     return X.clean_content(pages, "html", "text").select("page_id", "url", "text")
+
+
+def payload_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from feedscope.operators.quality import payload_quality_report as report
+    return report(feed_records(spark, tables_dir))
+
+
+def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from feedscope.operators.quality import duplicate_deliveries as report
+    return report(feed_records(spark, tables_dir))
+
+
+def post_edit_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from feedscope.operators.quality import post_edit_history as report
+    return report(feed_records(spark, tables_dir))
+
+
+def list_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from feedscope.operators.quality import list_sources as report
+    return report(latest_post_versions(spark, tables_dir))
+
+
+def enriched_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names of the registered feeds flagged for enrichment (a registry-sized table)."""
+    return read_table(spark, tables_dir, "feeds").filter(F.col("enrich")).select("source").distinct()
+
+
+def posts_in_time_range(spark: SparkSession, tables_dir: str,
+                        start: str = "2026-03-09 00:00:00", end: str = "2026-03-16 00:00:00") -> DataFrame:
+    """Latest versions of posts of enriched feeds whose broker time lies in ``[start, end)`` (UTC).
+
+    The source filter runs before the latest version is chosen (it keeps or
+    drops whole posts); the time filter runs after it, so an older version
+    inside the range never reappears.
+    """
+    from feedscope.operators.quality import posts_in_time_range as in_range
+    records = feed_records(spark, tables_dir).join(
+        F.broadcast(enriched_sources(spark, tables_dir)), "source", "left_semi")
+    latest = R.latest_post_versions(records)
+    return in_range(latest, start, end).select("source", "id", "created_at", "content", "ingested_at")
+
+
+def post_counts_by_source_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from feedscope.operators.quality import post_counts_by_source_day as report
+    return report(latest_post_versions(spark, tables_dir))
+
+
+def ingest_lag_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from feedscope.operators.quality import ingest_lag_by_source as report
+    return report(latest_post_versions(spark, tables_dir))
