@@ -113,17 +113,20 @@ def topic_term_breakdown(posts: DataFrame, topics: int = 10, terms: int = 6) ->
     """
     labelled = posts.filter(F.col("topic_label").isNotNull()).select("topic_label", "tokens")
     kept = kept_labels(labelled, topics)
+    # The Other bucket has a null label; ``is_other`` keeps it apart from a real
+    # empty label, so joins use a non-null bucket key.
     posts = (with_bucket(labelled, kept)
              .filter(F.size("tokens") > 0)
-             .select("bucket", "is_other", F.array_distinct("tokens").alias("tokens")))
+             .select("bucket", "is_other", F.coalesce("bucket", F.lit("")).alias("_bkey"),
+                     F.array_distinct("tokens").alias("tokens")))
     # The greatest distinct terms of each bucket. The per-bucket limit is
     # applied before the shuffle too, so a hot bucket moves only a few rows.
-    w = Window.partitionBy("bucket", "is_other").orderBy(F.col("term").desc())
-    kept_terms = (posts.select("bucket", "is_other", F.explode("tokens").alias("term")).distinct()
+    w = Window.partitionBy("_bkey", "is_other").orderBy(F.col("term").desc())
+    kept_terms = (posts.select("_bkey", "is_other", F.explode("tokens").alias("term")).distinct()
                   .withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= terms)
-                  .groupBy("bucket", "is_other").agg(F.collect_list("term").alias("kept_terms")))
+                  .groupBy("_bkey", "is_other").agg(F.collect_list("term").alias("kept_terms")))
     # At most (topics + 1) buckets of ``terms`` terms each: a bounded broadcast.
-    leaves = (posts.join(F.broadcast(kept_terms), ["bucket", "is_other"], "left")
+    leaves = (posts.join(F.broadcast(kept_terms), ["_bkey", "is_other"], "left")
               .withColumn("_hits", F.array_intersect("tokens", F.coalesce("kept_terms", F.array().cast("array<string>"))))
               .withColumn("_leaf", F.when(F.size("_hits") > 0, F.col("_hits"))
                           .otherwise(F.array(F.lit(None).cast("string"))))
