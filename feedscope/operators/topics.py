@@ -21,26 +21,30 @@ OK = "ok"
 NO_CONTENT = "no_content"
 
 
-def _similarities(tokens: DataFrame, model: TopicModel) -> DataFrame:
-    """Rounded cosine similarity per ``(source, id, topic_id)`` for topics sharing a term with the post."""
+POST_KEY = ("source", "id")
+
+
+def _similarities(tokens: DataFrame, model: TopicModel, key=POST_KEY) -> DataFrame:
+    """Rounded cosine similarity per ``(*key, topic_id)`` for topics sharing a term with the row."""
+    key = list(key)
     weights = model.term_weights()
     vocab = weights.select("term").distinct()
     topic_norms = weights.groupBy("topic_id").agg(
         F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("topic_norm"))
-    counts = (tokens.select("source", "id", F.explode("tokens").alias("term"))
+    counts = (tokens.select(*key, F.explode("tokens").alias("term"))
               .join(model.small(vocab), "term", "left_semi")
-              .groupBy("source", "id", "term").agg(F.count(F.lit(1)).alias("n")))
-    post_norm = F.sqrt(F.sum(F.col("n") * F.col("n")).over(Window.partitionBy("source", "id")))
+              .groupBy(*key, "term").agg(F.count(F.lit(1)).alias("n")))
+    post_norm = F.sqrt(F.sum(F.col("n") * F.col("n")).over(Window.partitionBy(*key)))
     return (counts.withColumn("post_norm", post_norm)
             .join(model.small(weights), "term")
-            .groupBy("source", "id", "topic_id")
+            .groupBy(*key, "topic_id")
             .agg(F.sum(F.col("n") * F.col("weight")).alias("dot"), F.first("post_norm").alias("post_norm"))
             .join(model.small(topic_norms), "topic_id")
-            .select("source", "id", "topic_id",
+            .select(*key, "topic_id",
                     F.round(F.col("dot") / (F.col("post_norm") * F.col("topic_norm")), 6).alias("similarity")))
 
 
-def assign_topics(df: DataFrame, model: TopicModel) -> DataFrame:
+def assign_topics(df: DataFrame, model: TopicModel, key=POST_KEY) -> DataFrame:
     """Add ``topic_id, similarity, status``: highest cosine similarity, ties to the lowest topic id.
 
     ``df`` holds one row per ``(source, id)`` with a ``tokens`` column; null
@@ -49,16 +53,17 @@ def assign_topics(df: DataFrame, model: TopicModel) -> DataFrame:
     with a post score 0, so when every score rounds to 0 the lowest topic id
     of the model wins. Other columns of ``df`` are kept.
     """
+    key = list(key)
     lowest_topic = model.lowest_topic()
-    best = (_similarities(df.select("source", "id", "tokens"), model)
-            .groupBy("source", "id")
+    best = (_similarities(df.select(*key, "tokens"), model, key)
+            .groupBy(*key)
             .agg(F.max(F.struct(F.col("similarity"), (-F.col("topic_id")).alias("neg_topic"))).alias("_best"))
-            .select("source", "id",
+            .select(*key,
                     F.when(F.col("_best.similarity") > 0, -F.col("_best.neg_topic"))
                     .otherwise(F.lit(lowest_topic)).cast("int").alias("_topic"),
                     F.col("_best.similarity").alias("_sim")))
     no_content = F.col("tokens").isNull()
-    return (df.join(best, ["source", "id"], "left")
+    return (df.join(best, key, "left")
             .withColumn("topic_id", F.when(no_content, F.lit(None))
                         .when(F.col("_topic").isNull(), F.lit(-1)).otherwise(F.col("_topic")).cast("int"))
             .withColumn("similarity", F.when(no_content, F.lit(None)).otherwise(F.col("_sim")).cast("double"))
@@ -77,14 +82,14 @@ def with_tokens(posts: DataFrame) -> DataFrame:
     return cleaned.withColumn("tokens", T.tokenize(F.col("content")))
 
 
-def enrich_posts(posts: DataFrame, model: TopicModel) -> DataFrame:
-    """Clean content, assign a topic and attach keywords: one inference per post row.
+def enrich_posts(posts: DataFrame, model: TopicModel, key=POST_KEY) -> DataFrame:
+    """Clean content, assign a topic and attach keywords: one inference per row.
 
-    ``posts`` must hold one row per ``(source, id)``. The result keeps the
+    ``posts`` must hold one row per ``key`` (a post by default). The result keeps the
     post columns and adds ``tokens, topic_id, similarity, status, keywords,
     topic_label, top_keyword``.
     """
-    return attach_keywords(assign_topics(with_tokens(posts), model), model)
+    return attach_keywords(assign_topics(with_tokens(posts), model, key), model)
 
 
 def topic_term_counts(docs: DataFrame, text_col: str = "content") -> DataFrame:
