@@ -8,3 +8,11 @@ breakdowns and rare topics.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Ship this package's functions to Python workers by value, so executors run
+# the UDFs and stateful functions without the package being installed there.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

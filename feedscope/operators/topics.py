@@ -10,8 +10,11 @@ the latest-version view is), none of these steps shuffles again.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from feedscope.functions import text as T
 from feedscope.operators import text as X
@@ -114,3 +117,63 @@ def top_weighted_terms(weights: DataFrame, n: int = 10) -> DataFrame:
     w = Window.partitionBy("topic_id").orderBy(F.round("weight", 6).desc(), F.col("term").asc())
     return (weights.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
             .select("topic_id", F.col("rank").cast("int"), "term", "weight"))
+
+
+def topic_scorer(model: TopicModel):
+    """A stateless per-row scorer for streaming plans: tokens -> ``struct(topic_id, similarity)``.
+
+    Same rule as ``assign_topics``, evaluated on Arrow batches against the
+    model's term weights shipped once per executor as a broadcast variable.
+    Use it where a plan cannot aggregate (before a stateful streaming
+    operator); batch jobs use ``assign_topics``.
+    """
+    if not model.broadcastable:
+        raise ValueError("model too large to ship to every task")
+    rows = model.term_weights().collect()
+    topic_ids = sorted(r[0] for r in model.topics.select("topic_id").distinct().collect())
+    vocab = sorted({r.term for r in rows})
+    col_of = {t: i for i, t in enumerate(vocab)}
+    row_of = {t: i for i, t in enumerate(topic_ids)}
+    matrix = np.zeros((len(topic_ids), len(vocab)))
+    for r in rows:
+        if r.topic_id in row_of:
+            matrix[row_of[r.topic_id], col_of[r.term]] = r.weight
+    spark = model.topics.sparkSession
+    shipped = spark.sparkContext.broadcast((topic_ids, col_of, matrix))
+    out_type = StructType([StructField("topic_id", IntegerType()), StructField("similarity", DoubleType())])
+
+    @F.pandas_udf(out_type)
+    def score(tokens: pd.Series) -> pd.DataFrame:
+        ids, cols, weights = shipped.value
+        norms = np.linalg.norm(weights, axis=1)
+        topic_out, sim_out = [], []
+        for toks in tokens:
+            if toks is None:
+                topic_out.append(None)
+                sim_out.append(None)
+                continue
+            counts = {}
+            for t in toks:
+                j = cols.get(t)
+                if j is not None:
+                    counts[j] = counts.get(j, 0) + 1
+            if not counts:
+                topic_out.append(-1)
+                sim_out.append(None)
+                continue
+            idx = np.fromiter(counts.keys(), dtype=np.int64)
+            val = np.fromiter(counts.values(), dtype=np.float64)
+            dots = weights[:, idx] @ val
+            with np.errstate(divide="ignore", invalid="ignore"):
+                sims = np.where(norms > 0, dots / (norms * np.linalg.norm(val)), -np.inf)
+            sims = np.round(sims, 6)
+            best = int(np.argmax(sims))
+            if sims[best] <= 0:
+                topic_out.append(ids[0])
+                sim_out.append(0.0)
+            else:
+                topic_out.append(ids[best])
+                sim_out.append(float(sims[best]))
+        return pd.DataFrame({"topic_id": pd.array(topic_out, dtype="Int32"), "similarity": sim_out})
+
+    return score
