@@ -172,3 +172,28 @@ def test_bulk_actions(spark, sf_small):
         doc = json.loads(r.document)
         assert set(doc) == {"timestamp", "id", "topic", "created_at", "content", "predicted_topic", "highest_topic"}
         assert doc["topic"] == r["index"] and doc["id"] == r.doc_id
+
+
+def test_capture_files_to_archive_and_outbox(spark):
+    """Captures landed as files: decoded, archived per feed and published in archive order."""
+    from feedscope.streaming import ingest as IN
+    work = tempfile.mkdtemp(prefix="captures-")
+    landing = os.path.join(work, "landing", "feed.example")
+    os.makedirs(landing)
+    # Made-up capture logs for the test.
+    with open(os.path.join(landing, "2026-03-02-10-000.sse"), "w") as f:
+        f.write(":)\nevent: update\ndata: {\"id\":\"1\"}\n\nevent:delete\ndata: 1\ndata:{\"id\":\"2\"}\r\n")
+    with open(os.path.join(landing, "2026-03-02-09-000.sse"), "w") as f:
+        f.write("event: status.update\ndata: {\"id\":\"0\"} \ndata: {'id': 3}\n")
+    lines = IN.read_capture_files(spark, os.path.join(work, "landing"))
+    archive, quarantine = os.path.join(work, "archive"), os.path.join(work, "quarantine")
+    q = IN.run_ingest(lines, archive, quarantine, os.path.join(work, "c1"), ONCE)
+    q.awaitTermination()
+    outbox = os.path.join(work, "outbox")
+    q = IN.run_publish(archive, spark, os.path.join(work, "c2"), outbox_path=outbox, trigger=ONCE)
+    q.awaitTermination()
+    got = [(r.topic, r.seq, r.key, r.value) for r in IN.read_outbox(spark, outbox).orderBy("seq").collect()]
+    assert got == [("feed.example", 0, None, ' {"id":"0"}'), ("feed.example", 1, None, ' {"id":"1"}'),
+                   ("feed.example", 2, None, '{"id":"2"}')]
+    rejected = {(r.payload, r.payload_class) for r in spark.read.parquet(quarantine).collect()}
+    assert rejected == {(" 1", "non_object"), (" {'id': 3}", "malformed")}
