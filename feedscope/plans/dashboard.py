@@ -23,3 +23,9 @@ def trending_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_terms_per_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.top_terms_per_source(tokenize_posts(spark, tables_dir), 10)
+
+
+def approx_trending_terms(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
+    """The most common tokens, estimated in one pass with bounded memory per partition."""
+    from feedscope.operators.sketches import frequent_terms
+    return frequent_terms(tokenize_posts(spark, tables_dir), n)

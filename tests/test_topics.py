@@ -130,3 +130,43 @@ def test_topic_info_names(spark, sf_small):
     for r in rows:
         assert r.name == "_".join([str(r.topic_id)] + list(r.keywords[:4]))
         assert len(r.representative_docs) <= 3
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_approx_trending_bounds(spark, data_root, which):
+    tables = f"{data_root}/{which}"
+    toks = brute.tokens_table(tables)
+    exact = brute.term_doc_counts(toks)
+    n_posts = len(toks)
+    got = {r.term: r.est for r in dashboard.approx_trending_terms(spark, tables).collect()}
+    assert len(got) == min(100, len(exact))
+    c100 = sorted(exact.values(), reverse=True)[min(100, len(exact)) - 1]
+    for term, est in got.items():
+        assert abs(est - exact[term]) <= 0.001 * n_posts
+        assert exact[term] >= c100 - 0.002 * n_posts
+    for term, c in exact.items():
+        if c > c100 + 0.002 * n_posts:
+            assert term in got
+
+
+def test_frequent_terms_prunes_within_bounds(spark):
+    from feedscope.operators import sketches
+    import random
+    rng = random.Random(3)
+    # Made-up token lists: a few frequent terms over a long tail of rare ones.
+    rows = [(i, [f"hot{rng.randrange(5)}", f"warm{rng.randrange(50)}"] + [f"rare{rng.randrange(100000)}" for _ in range(3)])
+            for i in range(20000)]
+    df = spark.createDataFrame(rows, "id long, tokens array<string>").repartition(4)
+    old = sketches.MIN_CAPACITY, sketches.ERROR_FACTOR
+    sketches.MIN_CAPACITY, sketches.ERROR_FACTOR = 200, 50
+    try:
+        got = {r.term: r.est for r in sketches.frequent_terms(df, 20).collect()}
+    finally:
+        sketches.MIN_CAPACITY, sketches.ERROR_FACTOR = old
+    from collections import Counter
+    exact = Counter(t for _, toks in rows for t in set(toks))
+    occurrences = sum(exact.values())
+    capacity = 50 * (5 + 1)
+    for term, est in got.items():
+        assert exact[term] - occurrences / (capacity + 1) <= est <= exact[term]
+    assert {f"hot{i}" for i in range(5)} <= set(got)
