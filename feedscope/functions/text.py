@@ -51,14 +51,39 @@ def _unescape_batch(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: None if t is None else html.unescape(t), na_action="ignore")
 
 
+# Common character references decoded inside the JVM, as (reference, character):
+# the HTML5 values of lt, gt, quot, apostrophe (decimal 39), solidus (hex 2F),
+# no-break space, copyright (also valid without ";") and ampersand. "&amp;" is
+# decoded last so that no decoded text is scanned again.
+FAST_REFERENCES = [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&#x2F;", "/"),
+                   ("&nbsp;", "\u00a0"), ("&copy;", "\u00a9"), ("&amp;", "&")]
+# "&copy" without ";" is only taken when no letter, digit or ";" follows, since
+# longer names such as "&copysr;" start the same way.
+_BARE_COPY = r"&copy(?![A-Za-z0-9;])"
+_FAST_PATTERN = "|".join([r"&(?:lt|gt|quot|nbsp|copy|amp);", "&#39;", "&#x2F;", _BARE_COPY])
+
+
+def _decode_fast(col: Column) -> Column:
+    out = F.regexp_replace(col, _BARE_COPY, "\u00a9")
+    for ref, char in FAST_REFERENCES:
+        out = F.replace(out, F.lit(ref), F.lit(char))
+    return out
+
+
 def unescape_entities(col: Column) -> Column:
     """Decode named, decimal and hexadecimal character references once (HTML5 rules).
 
-    Only rows containing ``&`` are sent to Python; others pass through as null
-    and are restored by ``coalesce``.
+    Texts without ``&`` pass through. Texts whose every ``&`` starts one of
+    the common references above are decoded in the JVM, which gives the same
+    text as the full rules. Only the remaining texts go to Python's
+    ``html.unescape``, in Arrow batches.
     """
-    needs = F.when(F.instr(col, "&") > 0, col)
-    return F.coalesce(_unescape_batch(needs), col)
+    has_amp = F.instr(col, "&") > 0
+    fast = F.instr(F.regexp_replace(col, _FAST_PATTERN, ""), "&") == 0
+    slow_input = F.when(has_amp & ~fast, col)
+    return (F.when(~has_amp, col)
+            .when(fast, _decode_fast(col))
+            .otherwise(_unescape_batch(slow_input)))
 
 
 def clean_html(col: Column) -> Column:

@@ -48,6 +48,13 @@ class TopicModel:
     terms: DataFrame
     params: dict = field(default_factory=lambda: dict(DEFAULT_PARAMS))
     n_terms: int | None = None
+    min_topic: int | None = None
+
+    def _stats(self) -> None:
+        """Term count and lowest topic id, computed together once (model-sized tables)."""
+        if self.n_terms is None or self.min_topic is None:
+            self.n_terms = self.terms.count()
+            self.min_topic = self.topics.agg(F.min("topic_id")).first()[0]
 
     @property
     def top_n(self) -> int:
@@ -55,8 +62,7 @@ class TopicModel:
 
     @property
     def broadcastable(self) -> bool:
-        if self.n_terms is None:
-            self.n_terms = self.terms.count()
+        self._stats()
         return self.n_terms <= MAX_BROADCAST_TERMS
 
     def small(self, df: DataFrame) -> DataFrame:
@@ -65,7 +71,8 @@ class TopicModel:
 
     def lowest_topic(self) -> int:
         """The smallest topic id (one value of a model-sized table)."""
-        return self.topics.agg(F.min("topic_id")).first()[0]
+        self._stats()
+        return self.min_topic
 
     def term_weights(self) -> DataFrame:
         """One weight per ``(topic_id, term)``, the greatest when repeated."""

@@ -19,6 +19,7 @@ from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 from feedscope.functions import text as T
 from feedscope.operators import text as X
 from feedscope.operators.model import TopicModel
+from feedscope.session import checkpoint_root
 
 OK = "ok"
 NO_CONTENT = "no_content"
@@ -85,14 +86,25 @@ def with_tokens(posts: DataFrame) -> DataFrame:
     return cleaned.withColumn("tokens", T.tokenize(F.col("content")))
 
 
-def enrich_posts(posts: DataFrame, model: TopicModel, key=POST_KEY) -> DataFrame:
+def enrich_posts(posts: DataFrame, model: TopicModel, key=POST_KEY, materialize: str | None = "checkpoint") -> DataFrame:
     """Clean content, assign a topic and attach keywords: one inference per row.
 
     ``posts`` must hold one row per ``key`` (a post by default). The result keeps the
     post columns and adds ``tokens, topic_id, similarity, status, keywords,
     topic_label, top_keyword``.
+
+    Scoring reads the tokenized posts twice (to score and to join the scores
+    back), so they are materialized once: ``"checkpoint"`` writes them to the
+    shared checkpoint folder (reliable, survives lost executors),
+    ``"persist"`` caches them (the caller unpersists), ``None`` recomputes.
     """
-    return attach_keywords(assign_topics(with_tokens(posts), model, key), model)
+    tokens = with_tokens(posts)
+    if materialize == "checkpoint":
+        checkpoint_root(posts.sparkSession)
+        tokens = tokens.checkpoint()
+    elif materialize == "persist":
+        tokens = tokens.persist()
+    return attach_keywords(assign_topics(tokens, model, key), model)
 
 
 def topic_term_counts(docs: DataFrame, text_col: str = "content") -> DataFrame:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedscope.operators import events as E
-from feedscope.sources.tables import read_table
+from feedscope.sources.tables import read_spread
 
 
 def sse_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "sse_lines")
+    return read_spread(spark, tables_dir, "sse_lines")
 
 
 def decode_event_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

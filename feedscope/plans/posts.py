@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from feedscope.operators import records as R
 from feedscope.operators import text as X
-from feedscope.sources.tables import read_table
+from feedscope.sources.tables import read_spread, read_table
 
 
 def feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "feed_records")
+    return read_spread(spark, tables_dir, "feed_records")
 
 
 def replay_feed_from_start(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def tokenize_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_page_html(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pages = read_table(spark, tables_dir, "pages")
+    pages = read_spread(spark, tables_dir, "pages")
     return X.clean_content(pages, "html", "text").select("page_id", "url", "text")
 
 
