@@ -186,3 +186,51 @@ def latest_sample(enriched: DataFrame, n: int = 2) -> DataFrame:
     """The ``n`` newest posts across all feeds (ties by source, then id)."""
     return (enriched.orderBy(F.col("ingested_at").desc(), F.col("source").asc(), F.col("id").asc())
             .limit(n).select("source", "id", "ingested_at", "top_keyword"))
+
+
+def count_documents(df: DataFrame, by: tuple[str, ...] | list[str] = ()) -> DataFrame:
+    """Documents overall (one row) or per bucket."""
+    if not by:
+        return df.agg(F.count(F.lit(1)).alias("n_docs"))
+    return df.groupBy(*by).agg(F.count(F.lit(1)).alias("n_docs"))
+
+
+def top_n_per_group(df: DataFrame, by: list[str], order: list, n: int, rank_col: str = "rank") -> DataFrame:
+    """The first ``n`` rows of each group in ``order`` (a total order), numbered from 1.
+
+    Spark applies the per-group limit before the shuffle as well, so a hot
+    group moves at most ``n`` rows per partition.
+    """
+    w = Window.partitionBy(*by).orderBy(*order)
+    return df.withColumn(rank_col, F.row_number().over(w).cast("int")).filter(F.col(rank_col) <= n)
+
+
+def percent_of_total(df: DataFrame, metric: str, out: str = "share") -> DataFrame:
+    """Each row's share of the metric's sum over all rows (for small, aggregated results)."""
+    return df.withColumn(out, F.try_divide(F.col(metric), F.sum(metric).over(Window.partitionBy())).cast("double"))
+
+
+def union_sources(*frames: DataFrame) -> DataFrame:
+    """Query several feeds as one: duplicates kept, missing columns filled with nulls."""
+    out = frames[0]
+    for df in frames[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out
+
+
+def filter_time_range(df: DataFrame, start, end, on: str = "ingested_at") -> DataFrame:
+    """Rows with ``start <= on < end``; on the store, apply after the latest version is chosen."""
+    return df.filter((F.col(on) >= F.lit(start).cast("timestamp")) & (F.col(on) < F.lit(end).cast("timestamp")))
+
+
+def filter_posts(df: DataFrame, sources: list[str] | None = None, where=None) -> DataFrame:
+    """Scope rows to some feeds and an optional predicate (a Column or SQL text)."""
+    out = df if sources is None else df.filter(F.col("source").isin(list(sources)))
+    if where is not None:
+        out = out.filter(F.expr(where) if isinstance(where, str) else where)
+    return out
+
+
+def id_bucket(df: DataFrame, factor: float, modulus: int = 5, id_col: str = "id_num", out: str = "bucket") -> DataFrame:
+    """``(id * factor) % modulus`` with a factor chosen once per job, to spread posts over buckets."""
+    return df.withColumn(out, F.pmod(F.col(id_col).cast("double") * F.lit(float(factor)), F.lit(float(modulus))))

@@ -59,7 +59,10 @@ def assign_topics(df: DataFrame, model: TopicModel, key=POST_KEY) -> DataFrame:
     """
     key = list(key)
     lowest_topic = model.lowest_topic()
-    best = (_similarities(df.select(*key, "tokens"), model, key)
+    # One shuffle by the row key: every grouping below (by key and term, key
+    # and topic, key) and the per-key window reuse this partitioning.
+    by_key = df.select(*key, "tokens").repartition(*key)
+    best = (_similarities(by_key, model, key)
             .groupBy(*key)
             .agg(F.max(F.struct(F.col("similarity"), (-F.col("topic_id")).alias("neg_topic"))).alias("_best"))
             .select(*key,

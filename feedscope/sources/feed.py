@@ -88,3 +88,30 @@ def write_kafka(stream: DataFrame, servers: str, checkpoint: str, topic_col: str
     """Publish a stream of lines unchanged, keyless, to one topic per feed."""
     return (to_kafka_messages(stream, topic_col, value_col).writeStream.format("kafka")
             .option("kafka.bootstrap.servers", servers).option("checkpointLocation", checkpoint).start())
+
+
+def read_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A folder of JSON-lines archive files as a stream of ``value`` lines, one record per line.
+
+    New files are picked up as they land (rolled files); lines appended to a
+    file that was already read are not, so writers roll files rather than
+    append to them.
+    """
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    return reader.text(path).select(F.col("_metadata.file_path").alias("file"), "value")
+
+
+def write_archive(payloads: DataFrame, path: str, source_col: str = "source", value_col: str = "payload") -> None:
+    """Append payloads verbatim, one per line, to a text folder per feed."""
+    (payloads.select(F.col(source_col).alias("source"), F.col(value_col).alias("value"))
+     .write.mode("append").partitionBy("source").text(path))
+
+
+def write_console(stream: DataFrame, truncate: bool = False, trigger: dict | None = None):
+    """Print each micro-batch, for watching a job while developing it."""
+    writer = stream.writeStream.format("console").option("truncate", truncate)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()

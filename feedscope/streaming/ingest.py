@@ -48,10 +48,16 @@ def _capture_key(capture):
     return F.regexp_extract(capture, r"([^/]+)$", 1)
 
 
-def ingest_handler(archive_path: str, quarantine_path: str):
+def ingest_handler(archive_path: str, quarantine_path: str, index_path: str | None = None):
     def handle(lines: DataFrame, batch_id: int) -> None:
         decoded = E.classify_event_payloads(E.decode_event_stream(lines)).persist()
         accepted = decoded.filter(F.col("payload_class") == "object")
+        if index_path:
+            # The archive holds payload text only; this index keeps where each line came from.
+            (accepted.select("source", "capture", "line_no", "event_type", "payload")
+             .withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch_id").parquet(index_path))
         (accepted.select("source", _capture_key(F.col("capture")).alias("capture"), "line_no", "payload")
          .repartition("source", "capture").sortWithinPartitions("source", "capture", "line_no")
          .select("source", "capture", F.col("payload").alias("value"))
@@ -67,17 +73,26 @@ def ingest_handler(archive_path: str, quarantine_path: str):
 
 
 def run_ingest(lines: DataFrame, archive_path: str, quarantine_path: str, checkpoint: str,
-               trigger: dict | None = None, name: str | None = None):
-    """Start the ingest job over a stream of capture lines."""
+               trigger: dict | None = None, name: str | None = None, index_path: str | None = None):
+    """Start the ingest job over a stream of capture lines.
+
+    With ``index_path`` the accepted rows are also kept as a table of
+    ``(source, capture, line_no, event_type, payload)``.
+    """
     if not checkpoint:
         raise ValueError("every streaming query needs its own checkpoint folder")
-    writer = (lines.writeStream.foreachBatch(ingest_handler(archive_path, quarantine_path))
+    writer = (lines.writeStream.foreachBatch(ingest_handler(archive_path, quarantine_path, index_path))
               .option("checkpointLocation", checkpoint))
     if name:
         writer = writer.queryName(name)
     return writer.trigger(**(trigger or {"processingTime": "1 second"})).start()
 
 
+def read_accepted(spark: SparkSession, index_path: str) -> DataFrame:
+    """The accepted payloads with their capture position, once each."""
+    return spark.read.parquet(index_path).dropDuplicates(["capture", "line_no"]).drop("batch_id")
+
+
 def read_archive(spark: SparkSession, archive_path: str, stream: bool = False) -> DataFrame:
     """Archive lines as ``(source, capture, part, pos, value)``: one row per archived payload."""
     reader = spark.readStream if stream else spark.read
@@ -120,8 +135,17 @@ def run_publish(archive_path: str, spark: SparkSession, checkpoint: str, servers
 
 
 def read_outbox(spark: SparkSession, outbox_path: str) -> DataFrame:
-    """Published messages with their 0-based position per topic, in archive order."""
+    """Published messages with their 0-based position per topic, in archive order.
+
+    A message's position is the number of lines in the archive files before
+    its own (a per-file table, small next to the messages) plus its line
+    position in its file, so no task ever orders a whole topic.
+    """
     from pyspark.sql import Window
     msgs = spark.read.parquet(outbox_path).dropDuplicates(["topic", "capture", "part", "pos"])
-    w = Window.partitionBy("topic").orderBy("capture", "part", "pos")
-    return msgs.select("topic", (F.row_number().over(w) - 1).cast("long").alias("seq"), "key", "value")
+    files = msgs.groupBy("topic", "capture", "part").agg(F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("topic").orderBy("capture", "part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = files.select("topic", "capture", "part",
+                           F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first_seq"))
+    return (msgs.join(offsets, ["topic", "capture", "part"])
+            .select("topic", (F.col("first_seq") + F.col("pos")).cast("long").alias("seq"), "key", "value"))
