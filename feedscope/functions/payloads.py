@@ -36,20 +36,30 @@ def decoded_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
+def parse_wrapped(text: Column) -> tuple[Column, Column]:
+    """``(parses as an array element, variant of {"k": text})``: the two parses behind ``classify``."""
+    as_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    as_field = F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit("}")))
+    return as_array.isNotNull(), as_field
+
+
+def class_of(text: Column, array_ok: Column, variant: Column) -> Column:
+    """The payload class from the text and its two wrapped parses."""
+    valid = F.is_valid_utf8(text) & array_ok & variant.isNotNull()
+    first = F.substring(F.ltrim(text, F.lit(JSON_SPACE)), 1, 1)
+    return (F.when(text.isNull(), F.lit(EMPTY))
+            .when(~valid, F.lit(MALFORMED))
+            .when(first == "{", F.lit(OBJECT))
+            .otherwise(F.lit(NON_OBJECT)))
+
+
 def classify(text: Column) -> tuple[Column, Column]:
     """Return ``(payload_class, variant)`` for a payload text column.
 
     The variant holds ``{"k": payload}`` so fields are read at ``$.k.<name>``.
     """
-    as_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    as_field = F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit("}")))
-    valid = F.is_valid_utf8(text) & as_array.isNotNull() & as_field.isNotNull()
-    first = F.substring(F.ltrim(text, F.lit(JSON_SPACE)), 1, 1)
-    cls = (F.when(text.isNull(), F.lit(EMPTY))
-           .when(~valid, F.lit(MALFORMED))
-           .when(first == "{", F.lit(OBJECT))
-           .otherwise(F.lit(NON_OBJECT)))
-    return cls, as_field
+    array_ok, as_field = parse_wrapped(text)
+    return class_of(text, array_ok, as_field), as_field
 
 
 def field_text(variant: Column, name: str) -> Column:

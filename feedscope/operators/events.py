@@ -66,9 +66,9 @@ def decode_event_stream(lines: DataFrame, block: int = CARRY_BLOCK) -> DataFrame
 
 
 def classify_event_payloads(decoded: DataFrame) -> DataFrame:
-    """Add ``payload_class`` and the payload variant to decoded data rows."""
-    cls, variant = P.classify(F.col("payload"))
-    return decoded.withColumn("payload_class", cls).withColumn("_payload", variant)
+    """Add ``payload_class`` and the payload variant to decoded data rows (one parse per payload)."""
+    from feedscope.operators.records import with_payload_class
+    return with_payload_class(decoded, "payload")
 
 
 def accepted_payloads(decoded: DataFrame) -> DataFrame:

@@ -30,9 +30,18 @@ def decode_envelope(records: DataFrame) -> DataFrame:
 
 
 def with_payload_class(records: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add ``payload_class`` and the parsed payload variant ``_payload``."""
-    cls, variant = P.classify(P.payload_text(F.col(value_col)))
-    return records.withColumn("payload_class", cls).withColumn("_payload", variant)
+    """Add ``payload_class`` and the parsed payload variant ``_payload``, parsing each payload once.
+
+    The class and variant leave through ``inline`` (a generator): filters on
+    them are not pushed below it, so the optimizer neither re-evaluates the
+    parse inside a filter nor moves it under an earlier shuffle.
+    """
+    text = P.payload_text(F.col(value_col))
+    array_ok, variant = P.parse_wrapped(text)
+    parsed = records.withColumn("_array_ok", array_ok).withColumn("_payload", variant)
+    result = F.struct(P.class_of(P.payload_text(F.col(value_col)), F.col("_array_ok"), F.col("_payload"))
+                      .alias("payload_class"), F.col("_payload").alias("_payload"))
+    return parsed.select(*records.columns, F.inline(F.array(result)))
 
 
 def classify_payloads(records: DataFrame) -> DataFrame:

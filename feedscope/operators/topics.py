@@ -97,17 +97,20 @@ def enrich_posts(posts: DataFrame, model: TopicModel, key=POST_KEY, materialize:
     topic_label, top_keyword``.
 
     Scoring reads the tokenized posts twice (to score and to join the scores
-    back), so they are materialized once: ``"checkpoint"`` writes them to the
-    shared checkpoint folder (reliable, survives lost executors),
-    ``"persist"`` caches them (the caller unpersists), ``None`` recomputes.
+    back). With ``"checkpoint"`` they are cached while the enriched result is
+    written to the shared checkpoint folder, so cleaning and scoring run once
+    and every later reader (reports often read the result several times)
+    reads reliable storage that survives lost executors. With ``None`` the
+    result stays lazy, for callers that persist it themselves.
     """
     tokens = with_tokens(posts)
-    if materialize == "checkpoint":
-        checkpoint_root(posts.sparkSession)
-        tokens = tokens.checkpoint()
-    elif materialize == "persist":
-        tokens = tokens.persist()
-    return attach_keywords(assign_topics(tokens, model, key), model)
+    if materialize != "checkpoint":
+        return attach_keywords(assign_topics(tokens, model, key), model)
+    checkpoint_root(posts.sparkSession)
+    tokens = tokens.persist()
+    enriched = attach_keywords(assign_topics(tokens, model, key), model).checkpoint()
+    tokens.unpersist()
+    return enriched
 
 
 def topic_term_counts(docs: DataFrame, text_col: str = "content") -> DataFrame:

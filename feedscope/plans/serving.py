@@ -86,7 +86,8 @@ def model_round_trip(spark: SparkSession, tables_dir: str, path: str | None = No
     from feedscope.session import scratch_dir
     target = path or scratch_dir(spark, "model")
     M.save_model(served_model(spark, tables_dir), target)
-    return M.load_model(spark, target).keywords()
+    # A new session (own SQL settings and views) stands for the serving job.
+    return M.load_model(spark.newSession(), target).keywords()
 
 
 def topic_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
