@@ -19,6 +19,7 @@ from feedscope.functions import payloads as P
 from feedscope.functions import text as T
 from feedscope.operators import records as R
 from feedscope.operators.model import TopicModel
+from feedscope.operators.analytics import utc_day
 from feedscope.operators.topics import topic_scorer
 from feedscope.sources import fs
 
@@ -181,20 +182,22 @@ def hourly_trending_handler(path: str, n: int = 10):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = hourly_post_terms(batch).persist()
-        (rows.withColumn("window_day", F.to_date(F.date_format("window_start", "yyyy-MM-dd")))
-         .withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+        rows = rows.withColumn("window_day", utc_day(F.col("window_start")))
+        (rows.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("window_day", "batch_id").parquet(log_path))
-        # A batch spans a bounded number of hours, so the touched list is small.
-        touched = [r[0] for r in rows.select("window_start").distinct().collect()]
+        # One row per hour the batch spans: bounded by its time range, not its size.
+        touched = rows.select("window_start", "window_day").distinct().persist()
+        days = [r[0] for r in touched.select("window_day").distinct().collect()]
         rows.unpersist()
-        if not touched:
+        if not days:
+            touched.unpersist()
             return
-        days = sorted({t.date() for t in touched})
         log = (spark.read.parquet(log_path).filter(F.col("window_day").isin(days))
-               .filter(F.col("window_start").isin(touched)))
+               .join(F.broadcast(touched.select("window_start")), "window_start", "left_semi"))
         top = top_terms_of_windows(log.select("window_start", "source", "id", "term").distinct(), n)
         _upsert_by_batch(top, top_path, batch_id)
+        touched.unpersist()
     return handle
 
 

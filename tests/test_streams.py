@@ -90,6 +90,8 @@ def test_split_and_restart_do_not_change_the_store(spark, odd_dir):
     # Compaction leaves the view unchanged.
     S.compact(spark, store)
     assert _same(S.read_posts(spark, store).select(*STORE_COLS), expected)
+    from feedscope.plans import posts as PP
+    assert _same(S.stored_sources(spark, store), PP.list_sources(spark, odd_dir))
 
 
 def test_passthrough_keeps_every_row(spark, sf_small):
