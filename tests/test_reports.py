@@ -5,7 +5,6 @@ from collections import Counter, defaultdict
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 import brute
 from feedscope.plans import captures, posts, serving
