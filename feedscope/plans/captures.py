@@ -9,12 +9,15 @@ from feedscope.sources.tables import read_spread
 
 
 def sse_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Captured event-log lines, spread over the cores when the table is a single split."""
     return read_spread(spark, tables_dir, "sse_lines")
 
 
 def decode_event_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data lines of the captures with the event type in force."""
     return E.decode_event_stream(sse_lines(spark, tables_dir))
 
 
 def deleted_posts_still_stored(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts announced as deleted that the captures also delivered."""
     return E.deleted_posts_still_stored(decode_event_stream(spark, tables_dir))

@@ -9,6 +9,7 @@ from feedscope.plans.posts import tokenize_posts
 
 
 def term_doc_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every token, the number of stored posts containing it."""
     return A.term_doc_counts(tokenize_posts(spark, tables_dir))
 
 
@@ -18,10 +19,12 @@ def content_cloud(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trending_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 500 tokens found in the most stored posts, ranked."""
     return A.trending_terms(term_doc_counts(spark, tables_dir), 500)
 
 
 def top_terms_per_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed, the ten tokens found in the most posts."""
     return A.top_terms_per_source(tokenize_posts(spark, tables_dir), 10)
 
 

@@ -12,6 +12,7 @@ from feedscope.plans.posts import latest_post_versions
 
 
 def served_model(spark: SparkSession, tables_dir: str) -> M.TopicModel:
+    """The served topic model read from ``model_topics`` and ``model_terms``."""
     return M.model_from_tables(spark, tables_dir)
 
 
@@ -21,15 +22,18 @@ def enriched_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def assign_post_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stored post's topic and cosine similarity, with its status."""
     return enriched_posts(spark, tables_dir).select("source", "id", "topic_id", "similarity", "status")
 
 
 def predict_post_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stored post's topic keywords, keyword label and first keyword."""
     return enriched_posts(spark, tables_dir).select(
         "source", "id", "topic_id", "keywords", "topic_label", "top_keyword")
 
 
 def topic_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The served model's ten heaviest terms per topic."""
     return served_model(spark, tables_dir).keywords()
 
 
@@ -44,15 +48,18 @@ def topic_term_scores(spark: SparkSession, tables_dir: str, topics: int = 8, wor
 
 
 def topic_term_counts_live(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Term occurrences per assigned topic over the stored posts."""
     docs = enriched_posts(spark, tables_dir).filter(F.col("topic_id").isNotNull())
     return TP.topic_term_counts(docs)
 
 
 def class_tfidf_live(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class-based TF-IDF weights of each topic's terms over the stored posts."""
     return TP.class_tfidf(topic_term_counts_live(spark, tables_dir))
 
 
 def refresh_topic_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten heaviest live-weighted terms per topic."""
     return TP.top_weighted_terms(class_tfidf_live(spark, tables_dir), 10)
 
 
@@ -78,6 +85,7 @@ def topic_info(spark: SparkSession, tables_dir: str, n_docs: int = 3) -> DataFra
 
 
 def keyword_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts per predicted keyword, relative to the most frequent keyword."""
     return A.keyword_frequencies(predict_post_keywords(spark, tables_dir))
 
 
@@ -91,33 +99,41 @@ def model_round_trip(spark: SparkSession, tables_dir: str, path: str | None = No
 
 
 def topic_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts of the ten alphabetically first topic labels, plus Other."""
     return A.topic_buckets(predict_post_keywords(spark, tables_dir), 10)
 
 
 def unique_terms_by_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts and distinct tokens per topic label."""
     return A.unique_terms_by_topic(enriched_posts(spark, tables_dir))
 
 
 def approx_unique_terms_by_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts and a HyperLogLog estimate of distinct tokens per topic label."""
     return (A.unique_terms_by_topic(enriched_posts(spark, tables_dir), approx=True, rsd=0.01)
             .withColumnRenamed("unique_terms", "unique_terms_est"))
 
 
 def topic_term_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The two-level topic/term breakdown, sized by distinct tokens as shares."""
     return A.topic_term_breakdown(enriched_posts(spark, tables_dir), 10, 6)
 
 
 def rare_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topic labels seen in at most one post, with distinct tokens and share."""
     return A.rare_topics(unique_terms_by_topic(spark, tables_dir), 1)
 
 
 def latest_keyword_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The two newest stored posts with their top keyword."""
     return A.latest_sample(enriched_posts(spark, tables_dir), 2)
 
 
 def topic_share_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each topic's share of a feed's labelled posts."""
     return A.topic_share_by_source(assign_post_topics(spark, tables_dir))
 
 
 def topic_trend_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily posts per topic and each topic's share of its day."""
     return A.topic_trend_by_day(enriched_posts(spark, tables_dir))
