@@ -13,11 +13,14 @@ shares at least ``similarity`` of its weighted word shingles with the item:
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedscope.session import checkpoint_root
+
 SHINGLE = 5
 SIMILARITY = 0.8
 #: Fingerprints of shingle lists with similarity 0.8 differ in about 10 of 64 bits, and in over 23 once in 100,000.
@@ -25,12 +28,19 @@ RADIUS = 23
 BLOCKS, BLOCK_BITS = 8, 8
 #: Benchmarks with at most this many shingles are sent to all executors (about 30 MB); larger ones are shuffled.
 BROADCAST_SHINGLES = 500_000
+#: The same for documents that hold a benchmark shingle (about 10 MB of ids and places).
+BROADCAST_DOCUMENTS = 100_000
 
-# SimHash of the long array ``h``: bit b is set when it is set in over half of the values.
-SIMHASH = """aggregate(transform(sequence(0, 63), b ->
-    if(2 * size(filter(h, x -> (shiftright(x, b) & 1L) = 1L)) > size(h), shiftleft(1L, b), 0L)), 0L, (a, x) -> a | x)"""
-# The array ``h`` with repeats numbered, so that set operations count weights.
-NUMBERED = "transform(h, (x, i) -> named_struct('x', x, 'k', size(filter(slice(h, 1, i + 1), y -> y = x))))"
+# The shingle hashes ``h`` of the array ``words``, bound to a name so that they are computed once; then
+# ``weights``, the hashes with repeats numbered, so that set operations count weights, and ``fp``, their
+# SimHash: bit b is set when it is set in over half of the hashes.
+FINGERPRINTED = f"""inline(transform(
+    array(transform(sequence(1, greatest(size(words) - {SHINGLE - 1}, 1)),
+                    i -> xxhash64(array_join(slice(words, i, {SHINGLE}), ' ')))),
+    h -> named_struct(
+        'weights', transform(h, (x, i) -> named_struct('x', x, 'k', size(filter(slice(h, 1, i + 1), y -> y = x)))),
+        'fp', aggregate(transform(sequence(0, 63), b -> if(
+            2 * size(filter(h, x -> (shiftright(x, b) & 1L) = 1L)) > size(h), shiftleft(1L, b), 0L)), 0L, (a, x) -> a | x))))"""
 
 
 def _words(text: str) -> Column:
@@ -38,15 +48,9 @@ def _words(text: str) -> Column:
     return F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+")
 
 
-def _shingle_at(pos: Column | str, width: int) -> Column:
-    return F.xxhash64(*[F.get("words", F.col(pos) + k) for k in range(width)])
-
-
-def _fingerprinted(df: DataFrame) -> DataFrame:
-    """Add the shingle hashes ``h`` of ``words`` and their SimHash ``fp``."""
-    shingles = F.transform(F.sequence(F.lit(1), F.greatest(F.size("words") - (SHINGLE - 1), F.lit(1))),
-                           lambda i: F.xxhash64(F.array_join(F.slice("words", i, SHINGLE), " ")))
-    return df.withColumn("h", shingles).withColumn("fp", F.expr(SIMHASH))
+def _keys(width: int) -> Column:
+    """For each position in ``words``, the hash of the ``width`` words from there on."""
+    return F.transform("words", lambda _, i: F.xxhash64(*[F.get("words", i + k) for k in range(width)]))
 
 
 def _block(fp: str) -> Column:
@@ -63,44 +67,45 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
     fewer than five words is one shingle. Null or wordless texts and items match
     nothing; repeated documents and items give one row; other columns are not read.
     """
+    checkpoint_root(docs.sparkSession)
     items = benchmark.select(F.col(item_col).alias("item_id"), F.filter(_words(item_text_col), lambda w: w != "")
                              .alias("words")).where(F.size("words") > 0).distinct()
     items = items.withColumn("n", F.size("words")).withColumn("width", F.least("n", F.lit(SHINGLE)))
     widths = sorted(r.width for r in items.select("width").distinct().collect())  # five values at most
-    texts = docs.select(F.col(id_col).alias("doc_id"), _words(text_col).alias("words"))
-    hits = None
+    # Rows are told apart by id and text; only hashes are spread out, never the words themselves.
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_key"), _words(text_col).alias("words"))
+    found = []
     for width in widths or [SHINGLE]:
-        anchors = items.where(F.col("width") == width) \
-            .select("words", "n", F.explode(F.sequence(F.lit(0), F.col("n") - width)).alias("at")) \
-            .select(_shingle_at("at", width).alias("key"), "n", "at", F.get("words", F.col("at") - 1).alias("before")) \
-            .distinct()
+        anchors = items.where(F.col("width") == width).select("n", F.posexplode(_keys(width)).alias("at", "key")) \
+            .where(F.col("at") <= F.col("n") - width).distinct()
         if anchors.count() <= BROADCAST_SHINGLES:
             anchors = F.broadcast(anchors)
-        places = texts.select("doc_id", "words", F.posexplode("words").alias("pos", "word")) \
-            .select("doc_id", "words", "pos", _shingle_at("pos", width).alias("place"))
-        # A passage matches at many shingles in a row; the first of them opens the window.
-        first = (F.col("place") == F.col("key")) & ((F.col("at") == 0) | ~F.get("words", F.col("pos") - 1)
-                                                    .eqNullSafe(F.col("before")))
-        found = places.join(anchors, first).select("doc_id", F.greatest(F.col("pos") - F.col("at"), F.lit(0))
-                                                   .alias("word"), "n", "words") \
-            .select("doc_id", "word", F.slice("words", F.col("word") + 1, F.col("n")).alias("words"))
-        hits = found if hits is None else hits.unionByName(found)
-    windows = _fingerprinted(hits.distinct()).select("doc_id", "word", "h", "fp") \
+        found.append(texts.select("doc_id", "text_key", F.posexplode(_keys(width)).alias("pos", "key")).join(anchors, "key")
+                     .select("doc_id", "text_key", F.greatest(F.col("pos") - F.col("at"), F.lit(0)).alias("word"), "n"))
+    places = reduce(DataFrame.unionByName, found).distinct() \
+        .groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).agg(F.collect_list(F.struct("word", "n")).alias("places"))
+    places = places.checkpoint()
+    if places.count() <= BROADCAST_DOCUMENTS:
+        places = F.broadcast(places)
+    hits = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")) \
+        .join(places, F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("key"))) \
+        .select("doc_id", F.inline(F.flatten(F.transform(F.array(_words("text")), lambda words: F.transform(
+            "places", lambda p: F.struct(p.word.alias("word"), F.slice(words, p.word + 1, p.n).alias("words")))))))
+    windows = hits.select("doc_id", "word", F.expr(FINGERPRINTED)) \
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(BLOCKS - 1)))).withColumn("key", _block("fp"))
 
     flips = [sum(1 << b for b in bits) for k in range(RADIUS // BLOCKS + 1) for bits in combinations(range(BLOCK_BITS), k)]
-    index = _fingerprinted(items).select("item_id", F.col("h").alias("item_h"), F.col("fp").alias("item_fp")) \
+    index = items.select("item_id", F.expr(FINGERPRINTED)) \
+        .select("item_id", F.col("weights").alias("item_weights"), F.col("fp").alias("item_fp")) \
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(BLOCKS - 1)))) \
         .withColumn("flip", F.explode(F.array(*[F.lit(f).cast("long") for f in flips]))) \
-        .select("item_id", "item_h", "item_fp", F.col("block").alias("item_block"),
+        .select("item_id", "item_weights", "item_fp", F.col("block").alias("item_block"),
                 _block("item_fp").bitwiseXOR(F.col("flip")).alias("item_key"))
-    near = (F.col("block") == F.col("item_block")) & (F.col("key") == F.col("item_key")) \
-        & (F.bit_count(F.col("fp").bitwiseXOR(F.col("item_fp"))) <= RADIUS)
-    weights = F.expr(NUMBERED)
-    item_weights = F.expr(NUMBERED.replace("(h,", "(item_h,"))
-    return windows.join(index, near) \
-        .select("doc_id", "item_id", "word", (F.size(F.array_intersect(weights, item_weights))
-                                              / F.size(F.array_union(weights, item_weights))).alias("similarity")) \
+    meet = (F.col("block") == F.col("item_block")) & (F.col("key") == F.col("item_key"))
+    # The exact comparison runs only within the radius.
+    exact = F.when(F.bit_count(F.col("fp").bitwiseXOR(F.col("item_fp"))) <= RADIUS,
+                   F.size(F.array_intersect("weights", "item_weights")) / F.size(F.array_union("weights", "item_weights")))
+    return windows.join(index, meet).select("doc_id", "item_id", "word", exact.alias("similarity")) \
         .where(F.col("similarity") >= similarity) \
         .groupBy("doc_id", "item_id").agg(F.max_by("word", F.struct("similarity", -F.col("word"))).alias("word"),
                                           F.max("similarity").alias("similarity"))

@@ -159,7 +159,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     slots = sources.where("source_size > 0").select("s", "source_size", "target") \
         .mapInPandas(draw, "s int, shard long, first long, count long, slots long, last long, blocks long") \
         .repartition("s", "shard").mapInPandas(place, "s int, shard long, slot long, block long, limit long")
-    pieces = cut.join(slots, ["s", "block"]) \
+    pieces = cut.join(slots.hint("merge"), ["s", "block"]) \
         .withColumn("n_words", F.least("length", F.col("limit") - F.col("at"))).where("n_words > 0") \
         .select("shard", "slot", "row", "doc_id", "first_word", "n_words")
     return named.select("row", "doc_id", "source", "size", "source_size", "target"), pieces
