@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedscope.llm import credentials, decontamination, mixing, quality, simhash
+from feedscope.llm import credentials, decontamination, mixing, pages, quality, simhash, tokens, topk
 from feedscope.sources.tables import read_table
 
 
@@ -56,3 +58,23 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the mix takes from every document, with its source's size and target."""
     rows, pieces = mixing.mix_sources(read_table(spark, tables_dir, "documents"))
     return mixing.taken_words(rows, pieces).select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best matches by inner product for every fiftieth vector, among all vectors."""
+    vectors = topk.quantised(read_table(spark, tables_dir, "embeddings"), "vec_id", "embedding")
+    return topk.search(topk.build_index(vectors), vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return read_table(spark, tables_dir, "pages").select("page_id", "url", pages.extracted_text("html").alias("text")) \
+        .withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every document, and whether they exceed a context of 2,048; ``TOKENIZER_DIR`` names the vocabularies."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return read_table(spark, tables_dir, "documents") \
+        .select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+                tokens.token_count(path).alias("n_tokens")).withColumn("over_limit", F.col("n_tokens") > 2048)
