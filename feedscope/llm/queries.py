@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedscope.llm import credentials, decontamination, mixing, pages, quality, simhash, tokens, topk
+from feedscope.llm import credentials, decontamination, mixing, pages, personal, quality, simhash, tokens, topk
 from feedscope.sources.tables import read_table
 
 
@@ -78,3 +78,11 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "documents") \
         .select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
                 tokens.token_count(path).alias("n_tokens")).withColumn("over_limit", F.col("n_tokens") > 2048)
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts, the spans, and a digest of the firm kinds."""
+    found = read_table(spark, tables_dir, "documents").select("doc_id", personal.personal_spans().alias("found"))
+    return found.select("doc_id", *[_count("found", k).alias(f"n_{k}") for k in personal.KINDS],
+                        F.sha2(_listed(F.filter("found", lambda s: s.kind.isin(*personal.FIRM))), 256).alias("base_sha256"),
+                        _listed(F.col("found")).alias("spans"))
