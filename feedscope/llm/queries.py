@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedscope.llm import credentials, decontamination, mixing, pages, personal, quality, simhash, tokens, topk
+from feedscope.llm import credentials, decontamination, likelihood, mixing, pages, personal, quality, simhash, tokens, topk
 from feedscope.sources.tables import read_table
 
 
@@ -86,3 +86,10 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", *[_count("found", k).alias(f"n_{k}") for k in personal.KINDS],
                         F.sha2(_listed(F.filter("found", lambda s: s.kind.isin(*personal.FIRM))), 256).alias("base_sha256"),
                         _listed(F.col("found")).alias("spans"))
+
+
+def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document under models trained on the documents that are not held out."""
+    scored = likelihood.text_likelihood(read_table(spark, tables_dir, "documents"), ~_held_out(5))
+    return scored.select("doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score",
+                         "score")
