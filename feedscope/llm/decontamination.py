@@ -95,17 +95,17 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(BLOCKS - 1)))).withColumn("key", _block("fp"))
 
     flips = [sum(1 << b for b in bits) for k in range(RADIUS // BLOCKS + 1) for bits in combinations(range(BLOCK_BITS), k)]
-    index = items.select("item_id", F.expr(FINGERPRINTED)) \
-        .select("item_id", F.col("weights").alias("item_weights"), F.col("fp").alias("item_fp")) \
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(BLOCKS - 1)))) \
+    known = items.select("item_id", F.expr(FINGERPRINTED)).select(
+        "item_id", F.col("weights").alias("item_weights"), F.col("fp").alias("item_fp"), F.xxhash64("item_id", "weights").alias("item"))
+    index = known.select("item", "item_fp", F.explode(F.sequence(F.lit(0), F.lit(BLOCKS - 1))).alias("block")) \
         .withColumn("flip", F.explode(F.array(*[F.lit(f).cast("long") for f in flips]))) \
-        .select("item_id", "item_weights", "item_fp", F.col("block").alias("item_block"),
-                _block("item_fp").bitwiseXOR(F.col("flip")).alias("item_key"))
-    meet = (F.col("block") == F.col("item_block")) & (F.col("key") == F.col("item_key"))
-    # The exact comparison runs only within the radius.
-    exact = F.when(F.bit_count(F.col("fp").bitwiseXOR(F.col("item_fp"))) <= RADIUS,
-                   F.size(F.array_intersect("weights", "item_weights")) / F.size(F.array_union("weights", "item_weights")))
-    return windows.join(index, meet).select("doc_id", "item_id", "word", exact.alias("similarity")) \
+        .select("item", "item_fp", F.col("block").alias("item_block"), _block("item_fp").bitwiseXOR(F.col("flip")).alias("item_key"))
+    near = (F.col("block") == F.col("item_block")) & (F.col("key") == F.col("item_key")) \
+        & (F.bit_count(F.col("fp").bitwiseXOR(F.col("item_fp"))) <= RADIUS)
+    # The index grows with the benchmark, so it is shuffled, with numbers in place of the items.
+    return windows.join(index.hint("merge"), near).select("doc_id", "word", "weights", "item").join(known, "item") \
+        .select("doc_id", "item_id", "word", (F.size(F.array_intersect("weights", "item_weights"))
+                                              / F.size(F.array_union("weights", "item_weights"))).alias("similarity")) \
         .where(F.col("similarity") >= similarity) \
         .groupBy("doc_id", "item_id").agg(F.max_by("word", F.struct("similarity", -F.col("word"))).alias("word"),
                                           F.max("similarity").alias("similarity"))

@@ -17,10 +17,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedscope.session import checkpoint_root
+from feedscope.session import scratch_dir
 
 DEPTH = 4
 #: Bytes of text in a block on average, and those whose contexts are computed at a time.
@@ -95,6 +95,25 @@ def _grams(data: np.ndarray, start: int, stop: int, depth: int) -> np.ndarray:
     return out << 8 | data[start:stop]
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts of the same block as one compressed table for each batch, which halves what the shuffle writes."""
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        blocks = batch.column("block").to_numpy()
+        order = np.argsort(blocks, kind="stable")
+        for rows in np.split(order, np.flatnonzero(np.diff(blocks[order])) + 1) if len(order) else ():
+            part, sink = table.take(rows), pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                out.write_table(part)
+            yield pa.RecordBatch.from_arrays([pa.array(blocks[rows[:1]]), pa.array([sink.getvalue().to_pybytes()], pa.binary())],
+                                             ["block", "texts"])
+
+
+def _unpack(packed: pa.Table) -> pa.Table:
+    tables = [pa.ipc.open_stream(x.as_buffer()).read_all() for c in packed["texts"].chunks for x in c]
+    return pa.concat_tables(tables)
+
+
 def _slices(table: pa.Table) -> Iterator[pa.Table]:
     """Runs of rows with about ``SLICE`` bytes of text."""
     sizes = np.cumsum(pc.binary_length(table["text"]).to_numpy())
@@ -179,9 +198,6 @@ class _Lookup:
 
 def _score_block(texts: pa.Table, features: pa.Table, total: int, distinct: int, depth: int) -> pa.Table:
     """Sum both models over each text of a block."""
-    if not texts.num_rows:
-        return pa.table({c: pa.array([], t) for c, t in (("doc_id", pa.int64()), ("train", pa.bool_()), ("n_tokens", pa.int64()),
-                                                         ("n_known", pa.int64()), ("base", pa.float64()), ("score", pa.float64()))})
     is_gram = features["gram"].to_numpy()
     key, value = features["key"].to_numpy(), features["value"].to_numpy()
     words, grams = _Lookup(key[~is_gram], value[~is_gram]), _Lookup(key[is_gram], value[is_gram])
@@ -208,6 +224,13 @@ def _score_block(texts: pa.Table, features: pa.Table, total: int, distinct: int,
     return pa.concat_tables(out)
 
 
+def _written(df: DataFrame) -> DataFrame:
+    """The rows as a Parquet table in the shared folder, a fraction of the size of a checkpoint."""
+    path = scratch_dir(df.sparkSession, "likelihood")
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def text_likelihood(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col: str = "text",
                     depth: int = DEPTH) -> DataFrame:
     """Log10 probability of every whole text, learnt from the rows where ``train`` holds.
@@ -219,7 +242,6 @@ def text_likelihood(docs: DataFrame, train: Column, id_col: str = "doc_id", text
     A null text counts as empty. Rows are never joined by id, so repeated and null ids
     keep their own scores. Without training rows every byte is equally likely.
     """
-    checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(train, F.lit(False)).alias("train"),
                         F.translate(F.coalesce(F.col(text_col), F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
                                     "abcdefghijklmnopqrstuvwxyz").alias("text"))
@@ -227,13 +249,18 @@ def text_likelihood(docs: DataFrame, train: Column, id_col: str = "doc_id", text
     blocks = max(docs.sparkSession.sparkContext.defaultParallelism, size // BLOCK_BYTES + 1)
     texts = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int"))
 
+    packed = texts.mapInArrow(_pack, "block int, texts binary")
+
     def features(table: pa.Table) -> pa.Table:
-        return _block_features(table, depth)
+        return _block_features(_unpack(table), depth)
 
-    listed = texts.groupBy("block").applyInArrow(features, "block int, gram boolean, key long, n long").checkpoint()
-    counts = listed.groupBy("gram", "key").agg(F.sum("n").alias("n"))
-    words = counts.where("not gram").select("key", "n").checkpoint()
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    # Corpus counts next to each block's own list: one shuffle by key. A key counts once, in its first block.
+    key = Window.partitionBy("gram", "key")
+    listed = _written(packed.groupBy("block").applyInArrow(features, "block int, gram boolean, key long, n long")
+                      .select("block", "gram", "key", F.sum("n").over(key).alias("n"),
+                              (F.col("block") == F.min("block").over(key)).alias("first")))
+    total, distinct = listed.where("first and not gram") \
+        .agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
 
     def weigh(table: pa.Table) -> pa.Table:
         keys = table["key"].to_numpy()
@@ -241,8 +268,8 @@ def text_likelihood(docs: DataFrame, train: Column, id_col: str = "doc_id", text
         return pa.table({"key": np.append(keys, -1), "chances": pa.array(
             [*(c.tobytes() for c in chances.astype(np.float32)), top.tobytes()], pa.binary())})
 
-    grams = counts.where("gram").withColumn("last", F.shiftright("key", 8 * depth)) \
-        .groupBy("last").applyInArrow(weigh, "key long, chances binary").checkpoint()
+    grams = _written(listed.where("first and gram").select("key", "n", F.shiftright("key", 8 * depth).alias("last"))
+                     .groupBy("last").applyInArrow(weigh, "key long, chances binary"))
     # At most 256 rows of 255 nodes: one for each byte that ends a context.
     tops = [np.frombuffer(r.chances).reshape(3, 256) for r in grams.where("key = -1").collect()]
     zeros, ones, below = np.sum(tops, axis=0) if tops else np.zeros((3, 256))
@@ -262,14 +289,14 @@ def text_likelihood(docs: DataFrame, train: Column, id_col: str = "doc_id", text
                 result += np.log10(np.where(np.isnan(deep), own, share[node] * own + (1 - share[node]) * deep))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(result)], ["key", "value"])
 
-    values = words.select(F.lit(False).alias("gram"), "key", F.col("n").cast("double").alias("value")) \
-        .unionByName(grams.where("key >= 0").mapInArrow(finish, "key long, value double").withColumn("gram", F.lit(True)))
-    known = listed.select("block", "gram", "key").join(values.hint("merge"), ["gram", "key"])
+    values = grams.where("key >= 0").mapInArrow(finish, "key long, value double")
+    known = listed.where("not gram").select("block", "gram", "key", F.col("n").cast("double").alias("value")) \
+        .unionByName(listed.where("gram").select("block", "gram", "key").join(values.hint("merge"), "key"))
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
-        return _score_block(left, right, total, distinct, depth)
+        return _score_block(_unpack(left), right, total, distinct, depth)
 
-    return texts.groupBy("block").cogroup(known.groupBy("block")) \
+    return packed.groupBy("block").cogroup(known.groupBy("block")) \
         .applyInArrow(score, "doc_id long, train boolean, n_tokens long, n_known long, base double, score double") \
         .select("doc_id", "train", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
                 F.col("base").alias("base_score"), "score")
