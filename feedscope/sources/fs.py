@@ -16,6 +16,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file; an existing one stays."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        fs.create(p, False).close()
+
+
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())

@@ -3,9 +3,11 @@
 Captures are log files, one per feed and hour, landed as ``<source>/<name>``.
 The ingest job decodes each micro-batch of captures (a capture file always
 arrives whole), keeps the data lines that are one JSON object, and writes
-them verbatim, one per line, to ``archive/source=<feed>/capture=<name>/``.
-Rejected payloads go to a quarantine with their class. Both writes replace
-exactly the partitions of their batch, so a replay changes nothing.
+them verbatim, one per line, to ``archive/source=<feed>/capture=<name>/batch_id=<N>/``.
+Rejected payloads go to a quarantine with their class. A capture may arrive over
+several batches: the last event line of each is kept, so that the event type holds
+on. A batch is marked when it is written; replaying it then writes nothing, so that
+the publisher meets every line in one file only.
 
 The publisher follows the archive as a file stream (new files, never lines
 appended to a file already read) and sends every line unchanged, keyless, to
@@ -14,10 +16,14 @@ the topic named after its feed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedscope.functions.text import trim_text
 from feedscope.operators import events as E
+from feedscope.sources import fs
 from feedscope.sources.feed import to_kafka_messages
 
 LINES_SCHEMA = "source string, capture string, line_no long, line string"
@@ -46,8 +52,31 @@ def _capture_key(capture):
     return F.regexp_extract(capture, r"([^/]+)$", 1)
 
 
+def _with_event_in_force(lines: DataFrame, state_path: str, batch_id: int) -> DataFrame:
+    """Put the last event line that earlier batches saw of a capture in front of its new lines.
+
+    Also keeps this batch's last event lines, one row for each capture.
+    """
+    spark = lines.sparkSession
+    earlier = None
+    if fs.exists(spark, state_path):
+        seen = spark.read.schema(f"{LINES_SCHEMA}, batch_id long").parquet(state_path).filter(F.col("batch_id") < int(batch_id))
+        earlier = (seen.join(lines.select("capture").distinct(), "capture", "left_semi")
+                   .groupBy("source", "capture").agg(F.max_by("line", F.struct("batch_id", "line_no")).alias("line"))
+                   .select("source", "capture", F.lit(-1).cast("long").alias("line_no"), "line"))
+    (lines.filter(trim_text(F.col("line")).startswith("event:"))
+     .groupBy("source", "capture").agg(F.max("line_no").alias("line_no"), F.max_by("line", "line_no").alias("line"))
+     .withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(state_path))
+    return lines if earlier is None else lines.select(*earlier.columns).unionByName(earlier)
+
+
 def ingest_handler(archive_path: str, quarantine_path: str, index_path: str | None = None):
     def handle(lines: DataFrame, batch_id: int) -> None:
+        spark, done = lines.sparkSession, os.path.join(archive_path, "_committed", str(int(batch_id)))
+        if fs.exists(spark, done):
+            return
+        lines = _with_event_in_force(lines, os.path.join(archive_path, "_event_lines"), batch_id)
         decoded = E.classify_event_payloads(E.decode_event_stream(lines)).persist()
         accepted = decoded.filter(F.col("payload_class") == "object")
         if index_path:
@@ -58,15 +87,16 @@ def ingest_handler(archive_path: str, quarantine_path: str, index_path: str | No
              .partitionBy("batch_id").parquet(index_path))
         (accepted.select("source", _capture_key(F.col("capture")).alias("capture"), "line_no", "payload")
          .repartition("source", "capture").sortWithinPartitions("source", "capture", "line_no")
-         .select("source", "capture", F.col("payload").alias("value"))
+         .select("source", "capture", F.lit(f"{int(batch_id):012d}").alias("batch_id"), F.col("payload").alias("value"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("source", "capture").text(archive_path))
+         .partitionBy("source", "capture", "batch_id").text(archive_path))
         (decoded.filter(F.col("payload_class") != "object")
          .select("source", "capture", "line_no", "event_type", "payload", "payload_class")
          .withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(quarantine_path))
         decoded.unpersist()
+        fs.touch(spark, done)
     return handle
 
 
@@ -91,18 +121,23 @@ def read_accepted(spark: SparkSession, index_path: str) -> DataFrame:
     return spark.read.parquet(index_path).dropDuplicates(["capture", "line_no"]).drop("batch_id")
 
 
+def _folder_value(name: str) -> Column:
+    """A partition value as written; only ``%`` escapes count, a plus sign is itself."""
+    return F.url_decode(F.regexp_replace(name, r"\+", "%2B")).alias(name)
+
+
 def read_archive(spark: SparkSession, archive_path: str, stream: bool = False) -> DataFrame:
     """Archive lines as ``(source, capture, part, pos, value)``: one row per archived payload."""
     reader = spark.readStream if stream else spark.read
     files = reader.option("recursiveFileLookup", True).text(archive_path, wholetext=True)
     path = F.col("_metadata.file_path")
     named = files.select(
-        F.regexp_extract(path, r"source=([^/]+)/capture=[^/]+/[^/]+$", 1).alias("source"),
-        F.regexp_extract(path, r"capture=([^/]+)/[^/]+$", 1).alias("capture"),
-        F.regexp_extract(path, r"([^/]+)$", 1).alias("part"),
+        F.regexp_extract(path, r"source=([^/]+)/capture=", 1).alias("source"),
+        F.regexp_extract(path, r"capture=([^/]+)/batch_id=", 1).alias("capture"),
+        F.regexp_extract(path, r"(batch_id=[^/]+/[^/]+)$", 1).alias("part"),
         F.split(F.regexp_replace("value", r"\n$", ""), "\n").alias("_lines"))
     return (named.select("source", "capture", "part", F.posexplode("_lines").alias("pos", "value"))
-            .select(F.expr("url_decode(source)").alias("source"), F.expr("url_decode(capture)").alias("capture"),
+            .select(_folder_value("source"), _folder_value("capture"),
                     "part", "pos", "value"))
 
 

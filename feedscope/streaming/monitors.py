@@ -181,23 +181,24 @@ def hourly_trending_handler(path: str, n: int = 10):
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = hourly_post_terms(batch).persist()
-        rows = rows.withColumn("window_day", utc_day(F.col("window_start")))
+        cached = hourly_post_terms(batch).persist()
+        rows = cached.withColumn("window_day", utc_day(F.col("window_start")))
         (rows.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("window_day", "batch_id").parquet(log_path))
         # One row per hour the batch spans: bounded by its time range, not its size.
         touched = rows.select("window_start", "window_day").distinct().persist()
         days = [r[0] for r in touched.select("window_day").distinct().collect()]
-        rows.unpersist()
         if not days:
             touched.unpersist()
+            cached.unpersist()
             return
         log = (spark.read.parquet(log_path).filter(F.col("window_day").isin(days))
                .join(F.broadcast(touched.select("window_start")), "window_start", "left_semi"))
         top = top_terms_of_windows(log.select("window_start", "source", "id", "term").distinct(), n)
         _upsert_by_batch(top, top_path, batch_id)
         touched.unpersist()
+        cached.unpersist()
     return handle
 
 

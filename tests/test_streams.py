@@ -87,8 +87,10 @@ def test_split_and_restart_do_not_change_the_store(spark, odd_dir):
     run()
     expected = serving.enriched_posts(spark, odd_dir).select(*STORE_COLS)
     assert _same(S.read_posts(spark, store).select(*STORE_COLS), expected)
-    # Compaction leaves the view unchanged.
-    S.compact(spark, store)
+    # Compaction leaves the view unchanged, and readers use the snapshot.
+    upto = S.compact(spark, store)
+    assert S._latest_snapshot(spark, store) == upto >= 3
+    assert S.read_versions(spark, store).count() == len(expected.collect())
     assert _same(S.read_posts(spark, store).select(*STORE_COLS), expected)
     from feedscope.plans import posts as PP
     assert _same(S.stored_sources(spark, store), PP.list_sources(spark, odd_dir))
