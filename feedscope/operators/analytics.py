@@ -104,6 +104,61 @@ def unique_terms_by_topic(posts: DataFrame, approx: bool = False, rsd: float = 0
             .select("topic_label", "n_posts", F.coalesce("unique_terms", F.lit(0)).alias("unique_terms")))
 
 
+def _bucketed_posts(labelled: DataFrame, kept: DataFrame) -> DataFrame:
+    """Posts with tokens in their bucket.
+
+    The Other bucket has a null label; ``is_other`` keeps it apart from a real
+    empty label, so joins use the non-null key ``_bkey``.
+    """
+    return (with_bucket(labelled, kept).filter(F.size("tokens") > 0)
+            .select("bucket", "is_other", F.coalesce("bucket", F.lit("")).alias("_bkey"),
+                    F.array_distinct("tokens").alias("tokens")))
+
+
+def _term_leaves(posts: DataFrame, ranked: DataFrame, terms: int) -> DataFrame:
+    """One row per post and leaf: each kept term that the post has, or the null leaf if it has none.
+
+    ``ranked`` numbers the terms of a bucket in ``_r``; at most (topics + 1)
+    buckets of ``terms`` terms are kept, a bounded broadcast.
+    """
+    kept_terms = (ranked.filter(F.col("_r") <= terms)
+                  .groupBy("_bkey", "is_other").agg(F.collect_list("term").alias("kept_terms")))
+    return (posts.join(F.broadcast(kept_terms), ["_bkey", "is_other"], "left")
+            .withColumn("_hits", F.array_intersect("tokens", F.coalesce("kept_terms", F.array().cast("array<string>"))))
+            .withColumn("_leaf", F.when(F.size("_hits") > 0, F.col("_hits"))
+                        .otherwise(F.array(F.lit(None).cast("string"))))
+            .select("bucket", "is_other", F.explode("_leaf").alias("term"), "tokens"))
+
+
+def common_topic_tuples(posts: DataFrame, topics: int = 10, terms: int = 6) -> DataFrame:
+    """Two-level breakdown by count: labels with the most posts, then the terms in most of a bucket's posts.
+
+    ``posts`` has one row per post with ``topic_label`` and ``tokens``. Ties go to
+    the smaller text. Leaves carry their posts and distinct tokens, and the
+    latter's share of the sum over leaves. A post can be in several leaves.
+    """
+    labelled = posts.filter(F.col("topic_label").isNotNull()).select("topic_label", "tokens")
+    # One row per label, at most as many as topics.
+    kept = (labelled.groupBy("topic_label").agg(F.count(F.lit(1)).alias("n"))
+            .orderBy(F.col("n").desc(), "topic_label").limit(topics).select("topic_label", F.lit(True).alias("_kept")))
+    posts = _bucketed_posts(labelled, kept)
+    w = Window.partitionBy("_bkey", "is_other").orderBy(F.col("n").desc(), "term")
+    ranked = (posts.select("_bkey", "is_other", F.explode("tokens").alias("term")).groupBy("_bkey", "is_other", "term")
+              .agg(F.count(F.lit(1)).alias("n")).withColumn("_r", F.row_number().over(w)))
+    leaves = _term_leaves(posts, ranked, terms)
+    # Posts per leaf and token first: the sums below then run over distinct tokens.
+    n_posts = leaves.groupBy("bucket", "is_other", "term").agg(F.count(F.lit(1)).alias("n_posts"))
+    tokens = (leaves.select("bucket", "is_other", "term", F.explode("tokens").alias("_tok")).distinct()
+              .groupBy("bucket", "is_other", "term").agg(F.count(F.lit(1)).alias("unique_terms"))
+              .toDF("_b", "_o", "_t", "unique_terms"))
+    total = F.sum("unique_terms").over(Window.partitionBy())
+    return (n_posts.join(tokens, F.col("bucket").eqNullSafe(F.col("_b")) & (F.col("is_other") == F.col("_o"))
+                         & F.col("term").eqNullSafe(F.col("_t")))
+            .select(F.col("bucket").alias("topic_label"), F.col("is_other").alias("topic_other"), "term",
+                    F.col("term").isNull().alias("term_other"), "n_posts", "unique_terms",
+                    (F.col("unique_terms") / total).cast("double").alias("share")))
+
+
 def topic_term_breakdown(posts: DataFrame, topics: int = 10, terms: int = 6) -> DataFrame:
     """Two-level breakdown: label buckets, then each bucket's alphabetically last terms.
 
@@ -113,24 +168,13 @@ def topic_term_breakdown(posts: DataFrame, topics: int = 10, terms: int = 6) ->
     """
     labelled = posts.filter(F.col("topic_label").isNotNull()).select("topic_label", "tokens")
     kept = kept_labels(labelled, topics)
-    # The Other bucket has a null label; ``is_other`` keeps it apart from a real
-    # empty label, so joins use a non-null bucket key.
-    posts = (with_bucket(labelled, kept)
-             .filter(F.size("tokens") > 0)
-             .select("bucket", "is_other", F.coalesce("bucket", F.lit("")).alias("_bkey"),
-                     F.array_distinct("tokens").alias("tokens")))
+    posts = _bucketed_posts(labelled, kept)
     # The greatest distinct terms of each bucket. The per-bucket limit is
     # applied before the shuffle too, so a hot bucket moves only a few rows.
     w = Window.partitionBy("_bkey", "is_other").orderBy(F.col("term").desc())
-    kept_terms = (posts.select("_bkey", "is_other", F.explode("tokens").alias("term")).distinct()
-                  .withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= terms)
-                  .groupBy("_bkey", "is_other").agg(F.collect_list("term").alias("kept_terms")))
-    # At most (topics + 1) buckets of ``terms`` terms each: a bounded broadcast.
-    leaves = (posts.join(F.broadcast(kept_terms), ["_bkey", "is_other"], "left")
-              .withColumn("_hits", F.array_intersect("tokens", F.coalesce("kept_terms", F.array().cast("array<string>"))))
-              .withColumn("_leaf", F.when(F.size("_hits") > 0, F.col("_hits"))
-                          .otherwise(F.array(F.lit(None).cast("string"))))
-              .select("bucket", "is_other", F.explode("_leaf").alias("term"), "tokens"))
+    ranked = (posts.select("_bkey", "is_other", F.explode("tokens").alias("term")).distinct()
+              .withColumn("_r", F.row_number().over(w)))
+    leaves = _term_leaves(posts, ranked, terms)
     sized = (leaves.select("bucket", "is_other", "term", F.explode("tokens").alias("_tok")).distinct()
              .groupBy("bucket", "is_other", "term").agg(F.count(F.lit(1)).alias("unique_terms")))
     # One row per leaf: a bounded table for the total.

@@ -46,10 +46,8 @@ def with_payload_class(records: DataFrame, value_col: str = "value") -> DataFram
 
 def classify_payloads(records: DataFrame) -> DataFrame:
     """Label every distinct record's payload: object, non_object, malformed or empty."""
-    cls, _ = P.classify(P.payload_text(F.col("value")))
-    return (distinct_records(records)
-            .select(*RECORD_KEY, cls.alias("payload_class"),
-                    F.octet_length("value").cast("long").alias("n_bytes")))
+    return distinct_records(with_payload_class(records).select(
+        *RECORD_KEY, "payload_class", F.octet_length("value").cast("long").alias("n_bytes")))
 
 
 def post_fields(variant: Column) -> list[Column]:
@@ -65,12 +63,12 @@ def parse_posts(records: DataFrame, distinct: bool = True) -> DataFrame:
     """Typed posts from the records whose payload is one strict JSON object.
 
     With ``distinct=False`` copies of a record are kept; callers that pick one
-    version per post do not need the extra shuffle.
+    version per post do not need the extra shuffle. The shuffle moves parsed
+    fields, not payloads.
     """
-    base = distinct_records(records) if distinct else records
-    classified = with_payload_class(base)
-    return (classified.filter(F.col("payload_class") == P.OBJECT)
-            .select(*RECORD_KEY, "ingested_at", *post_fields(F.col("_payload"))))
+    posts = (with_payload_class(records).filter(F.col("payload_class") == P.OBJECT)
+             .select(*RECORD_KEY, "ingested_at", *post_fields(F.col("_payload"))))
+    return distinct_records(posts) if distinct else posts
 
 
 def latest_version_order() -> list[Column]:

@@ -119,6 +119,11 @@ def topic_term_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.topic_term_breakdown(enriched_posts(spark, tables_dir), 10, 6)
 
 
+def most_common_topic_tuples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten topic labels with the most posts, each with its six most common words, plus Other."""
+    return A.common_topic_tuples(enriched_posts(spark, tables_dir), 10, 6)
+
+
 def rare_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Topic labels seen in at most one post, with distinct tokens and share."""
     return A.rare_topics(unique_terms_by_topic(spark, tables_dir), 1)

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 import brute
+from feedscope.operators import events as E
 from feedscope.plans import captures, posts, serving
 
 
@@ -119,35 +120,30 @@ def test_topic_reports(spark, odd_dir):
     assert buckets == exp_b
 
 
-def test_deleted_posts_still_stored(spark, odd_dir):
-    import json
-    lines = brute.load(odd_dir, "sse_lines").sort_values(["capture", "line_no"])
-    deletes, delivered = Counter(), Counter()
-    current = {}
-    for r in lines.itertuples(index=False):
-        t = r.line.strip()
-        if t.startswith("event:"):
-            current[r.capture] = t.split(":", 1)[1].strip()
-            continue
-        if not t.startswith("data:"):
-            continue
-        payload = t.split(":", 1)[1]
-        ev = current.get(r.capture)
-        if ev == "delete":
-            bare = payload.strip()
-            if bare.startswith('"'):
-                try:
-                    bare = json.loads(bare)
-                except ValueError:
-                    bare = None
-                bare = bare if isinstance(bare, str) else None
-            if bare:
-                deletes[(r.source, bare)] += 1
-        elif ev in ("update", "status.update") and brute.payload_class(payload.encode()) == "object":
-            pid = brute.post_fields(payload.encode())["id"]
-            if pid is not None:
-                delivered[(r.source, pid)] += 1
-    exp = {k: (v, delivered[k]) for k, v in deletes.items() if k in delivered}
-    got = {(r.source, r.id): (r.n_deletes, r.n_deliveries)
-           for r in captures.deleted_posts_still_stored(spark, odd_dir).collect()}
-    assert got == exp
+def test_deleted_posts_still_stored(spark):
+    """A capture made up for the test: posts 1 to 4, of which 1 (twice) and 3 are deleted, and a delete of an unknown post."""
+    lines = ["event: update", 'data: {"id":"1"}', 'data: {"id":"2"}', "event: delete", "data: 1", 'data: "1"', "data: 99",
+             "event:status.update", 'data: {"id":"1","content":"edit"}', 'data: {"id":3}', "event: delete", "data: 3 ",
+             "event: update", "data: not json", 'data: {"id":"4"}']
+    rows = spark.createDataFrame([("f.example", "f.example/1", k, t) for k, t in enumerate(lines)],
+                                 "source string, capture string, line_no long, line string")
+    got = {tuple(r) for r in E.deleted_posts_still_stored(E.decode_event_stream(rows)).collect()}
+    assert got == {("f.example", "1", 2, 2), ("f.example", "3", 1, 1)}
+
+
+def test_most_common_topic_tuples(spark, odd_dir):
+    posts = [(r.topic_label, set(r.tokens or [])) for r in serving.enriched_posts(spark, odd_dir).collect()
+             if r.topic_label is not None]
+    top = [k for k, _ in sorted(Counter(k for k, _ in posts).items(), key=lambda x: (-x[1], x[0]))[:10]]
+    expected = {}
+    for bucket in [*top, None]:
+        inside = [t for k, t in posts if (k == bucket if bucket is not None else k not in top) and t]
+        terms = [w for w, _ in sorted(Counter(w for t in inside for w in t).items(), key=lambda x: (-x[1], x[0]))[:6]]
+        for term in [*terms, None]:
+            leaf = [t for t in inside if (term in t if term is not None else not t & set(terms))]
+            if leaf:
+                expected[(bucket, bucket is None, term, term is None)] = (len(leaf), len(set().union(*leaf)))
+    got = {tuple(r)[:4]: tuple(r)[4:] for r in serving.most_common_topic_tuples(spark, odd_dir).collect()}
+    assert {k: v[:2] for k, v in got.items()} == expected
+    total = sum(v[1] for v in expected.values())
+    assert all(abs(v[2] - v[1] / total) < 1e-12 for v in got.values())
