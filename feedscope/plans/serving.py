@@ -131,7 +131,9 @@ def rare_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_keyword_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The two newest stored posts with their top keyword."""
-    return A.latest_sample(enriched_posts(spark, tables_dir), 2)
+    newest = (latest_post_versions(spark, tables_dir)
+              .orderBy(F.col("ingested_at").desc(), F.col("source").asc(), F.col("id").asc()).limit(2))
+    return A.latest_sample(TP.enrich_posts(newest, served_model(spark, tables_dir)), 2)
 
 
 def topic_share_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
