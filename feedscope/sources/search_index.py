@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _JSON_OPTIONS = {"ignoreNullFields": "false"}
@@ -12,12 +12,16 @@ def _epoch_millis(col):
     return F.when(col.isNotNull(), F.unix_millis(col))
 
 
+def index_fields() -> list[Column]:
+    """The fields of a post's document in the index."""
+    return [_epoch_millis(F.col("ingested_at")).alias("timestamp"), F.col("id"), F.col("source").alias("topic"),
+            _epoch_millis(F.col("created_at")).alias("created_at"), F.col("content"),
+            F.col("topic_label").alias("predicted_topic"), F.col("top_keyword").alias("highest_topic")]
+
+
 def bulk_actions(posts: DataFrame) -> DataFrame:
     """``(index, doc_id, action, document)``: bulk ``index`` operations, nulls written as JSON null."""
-    document = F.struct(
-        _epoch_millis(F.col("ingested_at")).alias("timestamp"), F.col("id"), F.col("source").alias("topic"),
-        _epoch_millis(F.col("created_at")).alias("created_at"), F.col("content"),
-        F.col("topic_label").alias("predicted_topic"), F.col("top_keyword").alias("highest_topic"))
+    document = F.struct(*index_fields())
     action = F.struct(F.struct(F.col("source").alias("_index"), F.col("id").alias("_id")).alias("index"))
     return posts.select(F.col("source").alias("index"), F.col("id").alias("doc_id"),
                         F.to_json(action, _JSON_OPTIONS).alias("action"),
@@ -35,7 +39,7 @@ def write_search_index(posts: DataFrame, options: dict) -> None:
 
     ``options`` carries the connector settings (nodes, port, resource); the
     document id is the post id and the operation ``index``, so a newer
-    version replaces the older one.
+    version replaces the older one. Sends the same fields as ``bulk_actions``.
     """
-    (posts.write.format("es").options(**{"es.mapping.id": "id", "es.write.operation": "index", **options})
+    (posts.select(*index_fields()).write.format("es").options(**{"es.mapping.id": "id", "es.write.operation": "index", **options})
      .mode("append").save())

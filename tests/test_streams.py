@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -168,6 +169,15 @@ def test_ensure_store_rejects_other_schema(spark):
         S.ensure_store(spark, path, StructType([StructField("source", StringType())]))
 
 
+def test_bulk_files_hold_action_and_document_lines(spark, sf_small, tmp_path):
+    rows = streams.export_search_index(spark, sf_small, str(tmp_path / "bulk")).collect()
+    written = Counter()
+    for path in (tmp_path / "bulk").glob("index=*/part-*"):
+        lines = path.read_text().splitlines()
+        written.update(zip([path.parent.name[6:]] * len(lines), lines[::2], lines[1::2]))
+    assert written == Counter((r["index"], r.action, r.document) for r in rows)
+
+
 def test_bulk_actions(spark, sf_small):
     import json
     rows = streams.export_search_index(spark, sf_small).limit(20).collect()
