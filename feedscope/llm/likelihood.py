@@ -24,7 +24,7 @@ from feedscope.session import scratch_dir
 
 DEPTH = 4
 #: Bytes of text in a block on average, and those whose contexts are computed at a time.
-BLOCK_BYTES, SLICE = 20_000_000, 1 << 21
+BLOCK_BYTES, SLICE = 16_000_000, 1 << 20
 _END = b"\xff"  # never part of UTF-8: ends each text and fills the context of its first bytes
 
 
