@@ -111,7 +111,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
                                           F.max("similarity").alias("similarity"))
 
 
-def decontaminate(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents, all columns kept, that hold no benchmark item. A row with a null id stays."""
-    leaked = benchmark_hits(docs, benchmark, id_col, text_col).select(F.col("doc_id").alias(id_col)).distinct()
-    return docs.join(leaked, id_col, "left_anti")
+def decontaminate(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
+    """The documents, all columns kept, that hold no benchmark item. Each row is judged by its text, whatever its id."""
+    texts = docs.select(F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
+    leaked = benchmark_hits(texts, benchmark, "text_key", "text").select(F.col("doc_id").alias("leaked_key")).distinct()
+    return docs.join(leaked, F.xxhash64(docs[text_col]) == leaked["leaked_key"], "left_anti")

@@ -96,10 +96,10 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 seed: int = 17) -> tuple[DataFrame, DataFrame]:
     """Plan the mix. Returns the rows and the pieces.
 
-    Rows: ``row``, ``doc_id``, ``source``, ``size`` (words), ``source_size``,
-    ``target`` (words for the source), one for each input row. Pieces: ``shard``,
-    ``slot`` (block position in its source's order), ``row``, ``doc_id``,
-    ``first_word``, ``n_words``: what the mix takes, repeats included.
+    Rows: ``row``, ``doc_id``, ``text_key`` (a hash of source and text), ``source``,
+    ``size`` (words), ``source_size``, ``target`` (words for the source), one for each
+    input row. Pieces: ``shard``, ``slot`` (block position in its source's order),
+    ``row``, ``first_word``, ``n_words``: what the mix takes, repeats included.
 
     Sources, ordered by code point with null as the last one, weigh 1, 2, 3, 1, ...
     and share the corpus size; a source gives at most three times its size and
@@ -107,7 +107,8 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     Reruns on the same files agree.
     """
     checkpoint_root(docs.sparkSession)
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), word_count(text_col).alias("size")) \
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), word_count(text_col).alias("size"),
+                       F.xxhash64(source_col, text_col).alias("text_key")) \
         .withColumn("row", F.monotonically_increasing_id()).checkpoint()
     by_name = Window.orderBy(F.col("source").asc_nulls_last())
     sources = rows.groupBy("source").agg(F.sum("size").alias("source_size")) \
@@ -121,13 +122,13 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     earlier = Window.partitionBy("s").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select("s", "part", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("part_start"))
     inside = Window.partitionBy("s", "part").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
-    spans = named.select("s", "part", "row", "doc_id", "size", F.coalesce(F.sum("size").over(inside), F.lit(0)).alias("start")) \
+    spans = named.select("s", "part", "row", "size", F.coalesce(F.sum("size").over(inside), F.lit(0)).alias("start")) \
         .where("size > 0").join(parts, ["s", "part"]).withColumn("start", F.col("start") + F.col("part_start"))
     cut = spans.withColumn("block", F.explode(F.expr(
         f"sequence(start div {block_words}, (start + size - 1) div {block_words})"))) \
         .withColumn("from", F.greatest("start", F.col("block") * block_words)) \
         .withColumn("to", F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words)) \
-        .select("s", "block", "row", "doc_id", (F.col("from") - F.col("start")).alias("first_word"),
+        .select("s", "block", "row", (F.col("from") - F.col("start")).alias("first_word"),
                 (F.col("from") - F.col("block") * block_words).alias("at"), (F.col("to") - F.col("from")).alias("length"))
 
     total = sources.agg(F.sum("source_size")).first()[0] or 0
@@ -161,8 +162,8 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         .repartition("s", "shard").mapInPandas(place, "s int, shard long, slot long, block long, limit long")
     pieces = cut.join(slots.hint("merge"), ["s", "block"]) \
         .withColumn("n_words", F.least("length", F.col("limit") - F.col("at"))).where("n_words > 0") \
-        .select("shard", "slot", "row", "doc_id", "first_word", "n_words")
-    return named.select("row", "doc_id", "source", "size", "source_size", "target"), pieces
+        .select("shard", "slot", "row", "first_word", "n_words")
+    return named.select("row", "doc_id", "text_key", "source", "size", "source_size", "target"), pieces
 
 
 def taken_words(rows: DataFrame, pieces: DataFrame) -> DataFrame:
@@ -171,18 +172,21 @@ def taken_words(rows: DataFrame, pieces: DataFrame) -> DataFrame:
     return rows.join(taken, "row", "left").withColumn("taken", F.coalesce("taken", F.lit(0)))
 
 
-def mixed_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def mixed_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """The mix itself: for each piece, the columns of its document with the piece's text, and ``shard``, ``slot``.
 
-    Document ids are expected to be unique: rows that share an id each give all pieces of that id.
+    Rows are told apart by id, source and text; of repeated rows, one carries the pieces of all.
     """
-    _, pieces = mix_sources(docs, id_col, text_col)
-    chosen = pieces.groupBy("doc_id").agg(F.collect_list(F.struct("shard", "slot", "first_word", "n_words")).alias("_pieces")) \
-        .withColumnRenamed("doc_id", "_doc")
+    rows, pieces = mix_sources(docs, id_col, text_col, source_col)
+    chosen = pieces.join(rows.select("row", F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key")), "row") \
+        .groupBy("_doc", "_key").agg(F.collect_list(F.struct("shard", "slot", "first_word", "n_words")).alias("_pieces"))
+    if not rows.groupBy("doc_id", "text_key").count().where("count > 1").isEmpty():
+        docs = docs.dropDuplicates([id_col, source_col, text_col])
     # Words with the white space behind them, so that pieces keep the text's own lines.
     words = F.split(F.regexp_replace(text_col, r"^[\x20\x09-\x0D]+", ""), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
     rest = [c for c in docs.columns if c != text_col]
-    taken = docs.join(chosen, F.col(id_col).eqNullSafe(F.col("_doc"))).withColumn("_words", words) \
+    same = F.col(id_col).eqNullSafe(F.col("_doc")) & (F.xxhash64(source_col, text_col) == F.col("_key"))
+    taken = docs.join(chosen, same).withColumn("_words", words) \
         .select(*rest, "_words", F.inline("_pieces"))
     text = F.array_join(F.slice("_words", (F.col("first_word") + 1).cast("int"), F.col("n_words").cast("int")), "")
     return taken.withColumn(text_col, text).select(*docs.columns, "shard", "slot")

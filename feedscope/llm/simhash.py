@@ -49,14 +49,15 @@ def fingerprint(text: str | None, shingle: int = 4) -> int:
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4) -> DataFrame:
-    """``doc_id``, ``fp`` (the fingerprint as a signed long) per row; a null text counts as empty."""
+    """``doc_id``, ``fp`` (the fingerprint as a signed long), ``text_key`` (a hash of the text) per row; a null text counts as empty."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = np.array([fingerprint(t.as_py(), shingle) for t in batch.column(1)], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], ["doc_id", "fp"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64)), batch.column(2)],
+                                             ["doc_id", "fp", "text_key"])
 
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, "doc_id long, fp long")
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_key"))
+    return rows.mapInArrow(run, "doc_id long, fp long, text_key long")
 
 
 def _add(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -218,12 +219,13 @@ def linked_fingerprints(distinct: DataFrame, radius: int = 4, bucket_rows: int =
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4,
                     radius: int = 4) -> DataFrame:
-    """Group near-duplicate documents: ``doc_id``, ``fp``, ``component_id`` for every input row.
+    """Group near-duplicate documents: ``doc_id``, ``fp``, ``component_id``, ``group``, ``text_key`` for every input row.
 
     ``component_id`` is the smallest document id that can be reached over
     links. Texts without a word share fingerprint zero and link like any other;
     a null text counts as empty. Repeated rows are kept. A row with a null id
-    gets the group's smallest id. Other columns of ``docs`` are not read.
+    gets the group's smallest id. ``group`` numbers the groups, also those without
+    any id, and ``text_key`` is a hash of the text. Other columns of ``docs`` are not read.
     Exact copies share one fingerprint and are compared once.
     """
     checkpoint_root(docs.sparkSession)
@@ -233,8 +235,27 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rooted = distinct.join(roots, distinct.fp == roots.node, "left") \
         .select("fp", "first_id", F.coalesce("root", "fp").alias("root"))
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = rooted.join(smallest, "root").select("fp", "component_id")
-    return prints.join(groups, "fp").select("doc_id", "fp", "component_id")
+    groups = rooted.join(smallest, "root").select("fp", "component_id", F.col("root").alias("group"))
+    return prints.join(groups, "fp").select("doc_id", "fp", "component_id", "group", "text_key")
+
+
+def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4, radius: int = 4) -> DataFrame:
+    """The documents, all columns kept, with one row for each group of near-duplicates: that with the smallest id.
+
+    Rows are told apart by id and text, so rows that share an id, or have none, are
+    judged on their own. A row without an id stays only if no row of its group has one;
+    repeated rows leave one.
+    """
+    groups = near_duplicates(docs, id_col, text_col, shingle, radius).select("doc_id", "group", "text_key").checkpoint()
+    first = groups.groupBy("group").agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_key")).alias("first"),
+                                        F.count("*").alias("n")).where("n > 1")
+    others = groups.join(first, "group").where(~(F.col("doc_id").eqNullSafe(F.col("first.doc_id"))
+                                                 & (F.col("text_key") == F.col("first.text_key"))))
+    others = others.select(F.col("doc_id").alias("other_id"), F.col("text_key").alias("other_key")).distinct()
+    kept = docs.join(others, docs[id_col].cast("long").eqNullSafe(others["other_id"])
+                     & (F.xxhash64(docs[text_col]) == others["other_key"]), "left_anti")
+    repeated = not groups.groupBy("doc_id", "text_key").count().where("count > 1").isEmpty()
+    return kept.dropDuplicates([id_col, text_col]) if repeated else kept
 
 
 def fingerprint_hex(fp: F.Column) -> F.Column:

@@ -46,7 +46,7 @@ def test_benchmark_items_are_found_and_clean_documents_stay(spark):
     hits = {(r.doc_id, r.item_id) for r in decontamination.benchmark_hits(docs, benchmark).collect()}
     assert hits == {(0, 0), (1, 1), (1, 3), (5, 8), (6, 5), (None, 5), (9, 6)}
     kept = decontamination.decontaminate(docs, benchmark)
-    assert sorted(map(str, (r.doc_id for r in kept.collect()))) == ["2", "3", "4", "7", "8", "None"]
+    assert sorted(map(str, (r.doc_id for r in kept.collect()))) == ["2", "3", "4", "7", "8"]
     assert decontamination.benchmark_hits(docs, benchmark.limit(0)).count() == 0
     assert decontamination.benchmark_hits(docs.limit(0), benchmark).count() == 0
 
@@ -85,8 +85,9 @@ def test_mix_meets_targets(spark):
     assert np.allclose(by.target, slow_targets(by["size"].tolist())) and (abs(by.taken - by.target) <= 1).all()
     again = mixing.taken_words(*mixing.mix_sources(docs, block_words=64, shard_blocks=16)).toPandas()
     assert sorted(zip(got.row, got.taken)) == sorted(zip(again.row, again.taken))
-    texts = mixing.mixed_texts(docs.where("doc_id > 10"))
-    expected = mixing.mix_sources(docs.where("doc_id > 10"))[1].agg({"n_words": "sum"}).first()[0]
+    odd = docs.union(spark.createDataFrame([(None, "other words here", "en", "b", 1), *rows[:20]], DOCS))  # repeated ids and rows
+    texts = mixing.mixed_texts(odd)
+    expected = mixing.mix_sources(odd)[1].agg({"n_words": "sum"}).first()[0]
     assert sum(len(r.text.split()) for r in texts.collect()) == expected
     assert mixing.mixed_texts(docs.limit(0)).count() == 0
 

@@ -86,3 +86,14 @@ def test_documents_with_odd_rows(spark):
     got = sorted(((r.doc_id, r.component_id) for r in simhash.near_duplicates(docs).collect()), key=str)
     assert got == sorted([(5, 2), (2, 2), (9, 7), (7, 7), (7, 7), (None, None), (11, 11)], key=str)
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_one_document_of_each_group_stays(spark):
+    fox, text, more = "the quick brown fox jumps over it", "another text of some words here", "nothing like the rest of them at all"
+    rows = [(5, fox.upper(), "s"), (2, fox, None), (2, fox, None), (None, fox, "s"),  # repeated row, copy without an id
+            (5, text, "s"), (None, more, "s"), (None, more, "s"), (9, None, "s"), (8, "", "s")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, text_key string")
+    kept = simhash.keep_one(docs)
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted([(2, fox), (5, text), (None, more), (8, "")], key=str)
+    assert simhash.keep_one(docs.limit(0)).count() == 0
