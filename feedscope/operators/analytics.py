@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedscope.session import checkpoint_root
+
 KEY_ASC = "key_asc"
 KEY_DESC = "key_desc"
 COUNT_DESC = "count_desc"
@@ -209,6 +211,28 @@ def utc_day(col):
     return F.date_from_unix_date(F.floor(F.unix_micros(col) / F.lit(86_400_000_000)).cast("int"))
 
 
+def rising_terms_by_day(posts: DataFrame, n: int = 10) -> DataFrame:
+    """Per day, the ``n`` terms whose share of posts rose most against the seven days before.
+
+    ``posts`` has one row per post with ``day`` and ``tokens``. The week before counts
+    as one period; days without posts in it have no rows. Each post adds one row with a
+    null term, so that one pass counts the posts of a day along with its terms.
+    """
+    checkpoint_root(posts.sparkSession)
+    tokens = F.coalesce("tokens", F.array().cast("array<string>"))
+    week = Window.partitionBy("term").orderBy(F.unix_date("day")).rangeBetween(-7, -1)
+    counts = (posts.select("day", F.explode(F.array_append(F.array_distinct(tokens), F.lit(None).cast("string"))).alias("term"))
+              .groupBy("day", "term").agg(F.count(F.lit(1)).alias("n_posts"))
+              .withColumn("n_before", F.coalesce(F.sum("n_posts").over(week), F.lit(0))).checkpoint())
+    days = (counts.filter("term is null and n_before > 0")
+            .select("day", F.col("n_posts").alias("day_posts"), F.col("n_before").alias("week_posts")))
+    rise = F.round(F.col("n_posts") / F.col("day_posts") - F.col("n_before") / F.col("week_posts"), 9)
+    # One row per calendar day, so always small enough to send.
+    rising = counts.filter("term is not null").join(F.broadcast(days), "day").withColumn("rise", rise).filter("rise > 0")
+    return (top_n_per_group(rising, ["day"], [F.col("rise").desc(), F.col("term").asc()], n)
+            .select("day", "rank", "term", "n_posts", "rise"))
+
+
 def topic_trend_by_day(assigned: DataFrame) -> DataFrame:
     """Daily posts per topic (UTC day of ``ingested_at``) and each topic's share of its day."""
     dated = (assigned.filter(F.col("topic_id").isNotNull())

@@ -98,9 +98,9 @@ def latest_post_versions(records: DataFrame) -> DataFrame:
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """Records that cannot be stored by id, with the reason and the decoded payload."""
-    classified = with_payload_class(distinct_records(records))
+    classified = with_payload_class(records)
     no_id = (F.col("payload_class") == P.OBJECT) & P.field_text(F.col("_payload"), "id").isNull()
     reason = F.when(F.col("payload_class") != P.OBJECT, F.col("payload_class")).when(no_id, F.lit("no_id"))
-    return (classified.withColumn("reason", reason)
-            .filter(F.col("reason").isNotNull())
-            .select(*RECORD_KEY, "ingested_at", "reason", P.decoded_text(F.col("value")).alias("value")))
+    # Copies collapse last, so that only the rejected payloads are shuffled.
+    return distinct_records(classified.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+                            .select(*RECORD_KEY, "ingested_at", "reason", P.decoded_text(F.col("value")).alias("value")))

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from feedscope.functions import text as T
 from feedscope.operators import analytics as A
-from feedscope.plans.posts import tokenize_posts
+from feedscope.plans.posts import latest_post_versions, tokenize_posts
 
 
 def term_doc_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,6 +30,13 @@ def top_terms_per_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.top_terms_per_source(tokenize_posts(spark, tables_dir), 10)
 
 
+def rising_terms_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What people suddenly talk about: per day, the ten tokens that gained most on the week before."""
+    posts = latest_post_versions(spark, tables_dir).select(
+        A.utc_day(F.col("ingested_at")).alias("day"), T.tokenize(T.clean_html(F.col("content"))).alias("tokens"))
+    return A.rising_terms_by_day(posts, 10)
+
+
 def approx_trending_terms(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
     """The most common tokens, estimated in one pass with bounded memory per partition."""
     from feedscope.operators.sketches import frequent_terms

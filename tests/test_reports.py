@@ -8,7 +8,7 @@ import pytest
 
 import brute
 from feedscope.operators import events as E
-from feedscope.plans import captures, posts, serving
+from feedscope.plans import captures, dashboard, posts, serving, streams
 
 
 @pytest.fixture(scope="module")
@@ -120,6 +120,31 @@ def test_topic_reports(spark, odd_dir):
     assert buckets == exp_b
 
 
+@pytest.mark.parametrize("tables", ["odd", "sf0.001"])
+def test_rising_terms_by_day(spark, data_root, tables):
+    stored = brute.tokens_table(f"{data_root}/{tables}")
+    by_day = defaultdict(list)
+    for r in stored.itertuples(index=False):
+        by_day[_day(r.ingested_at)].append(set(r.tokens or []))
+    expected = []
+    for day, now in by_day.items():
+        before = [t for k in range(1, 8) for t in by_day.get(day - pd.Timedelta(days=k), [])]
+        if before:
+            old, new = Counter(w for t in before for w in t), Counter(w for t in now for w in t)
+            rise = {w: round(n / len(now) - old[w] / len(before), 9) for w, n in new.items()}
+            top = sorted((w for w in rise if rise[w] > 0), key=lambda w: (-rise[w], w))[:10]
+            expected += [(day, k + 1, w, new[w], rise[w]) for k, w in enumerate(top)]
+    got = [tuple(r) for r in dashboard.rising_terms_by_day(spark, f"{data_root}/{tables}").collect()]
+    assert expected and sorted(got) == sorted(expected)
+
+
+def test_stored_rejects_match_the_quality_report(spark, odd_dir):
+    expected = {(r.source, r.day, k): r[f"n_{k}"] for r in posts.payload_quality_report(spark, odd_dir).collect()
+                for k in ("empty", "non_object", "malformed", "no_id") if r[f"n_{k}"]}
+    got = {(r.source, r.day, r.reason): r.n_records for r in streams.stored_rejects_by_reason(spark, odd_dir).collect()}
+    assert expected and got == expected
+
+
 def test_deleted_posts_still_stored(spark):
     """A capture made up for the test: posts 1 to 4, of which 1 (twice) and 3 are deleted, and a delete of an unknown post."""
     lines = ["event: update", 'data: {"id":"1"}', 'data: {"id":"2"}', "event: delete", "data: 1", 'data: "1"', "data: 99",
