@@ -18,8 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Documents searched for labelled credentials at most: those with the smallest id hashes.
-MAX_SAMPLED = 20_000
+#: Labelled credentials added to a grammar at a time; all that it still rejects follow in further passes.
+EXAMPLES_PER_PASS = 20_000
 #: A kind of credential needs this many examples before a grammar is inferred for it.
 MIN_EXAMPLES = 20
 #: Kinds in the order in which spans with the same start are listed; the last is the learned one.
@@ -40,12 +40,19 @@ _END = ""
 class Grammar:
     """A probabilistic automaton over character classes; ``floor`` is the lowest score of its examples."""
 
-    def __init__(self, strings: Iterable[str], alpha: float = 0.05):
+    def __init__(self, strings: Iterable[str] = (), alpha: float = 0.05):
         self.next: list[dict[str, int]] = [{}]
         self.seen: list[dict[str, int]] = [{}]
-        strings = [s.translate(_CLASSES) for s in strings]
+        self.bound = math.sqrt(0.5 * math.log(2 / alpha))
+        strings = list(strings)
+        self.add(strings)
+        self.floor = min(map(self.score, strings), default=0.0)
+
+    def add(self, strings: Iterable[str]) -> None:
+        """Make the automaton accept these strings, too; it accepts all that it did before."""
+        known = len(self.next)
         for s in strings:
-            state = 0
+            s, state = s.translate(_CLASSES), 0
             for c in [*s, _END]:
                 self.seen[state][c] = self.seen[state].get(c, 0) + 1
                 if c != _END:
@@ -54,34 +61,36 @@ class Grammar:
                         self.next.append({})
                         self.seen.append({})
                     state = self.next[state][c]
-        self._merge_states(math.sqrt(0.5 * math.log(2 / alpha)))
-        self.floor = min((self._likelihood(s) for s in strings), default=0.0)
+        self._merge_states(known)
 
-    def _merge_states(self, bound: float) -> None:
-        """Keep a state if it differs from every kept one, else merge it into the first that agrees."""
-        kept = [0]
-        fringe = [(0, c) for c in sorted(self.next[0])]
+    def _merge_states(self, known: int) -> None:
+        """Keep the known states and each that differs from every kept one; merge others into the first that agrees."""
+        kept = dict.fromkeys(range(known))
+        fringe = [(k, c) for k in kept for c in sorted(self.next[k]) if self.next[k][c] not in kept]
         while fringe:
             parent, c = fringe.pop(0)
             state = self.next[parent][c]
             if state in kept:
                 continue
-            match = next((k for k in kept if self._agree(k, state, bound)), None)
+            match = next((k for k in kept if self._agree(k, state)), None)
             if match is None:
-                kept.append(state)
+                kept[state] = None
                 fringe += [(state, x) for x in sorted(self.next[state])]
             else:
                 self.next[parent][c] = match
                 self._fold(match, state)
                 fringe = [(k, x) for k in kept for x in sorted(self.next[k]) if self.next[k][x] not in kept]
+        number = {k: n for n, k in enumerate(kept)}
+        self.next = [{c: number[x] for c, x in self.next[k].items()} for k in kept]
+        self.seen = [self.seen[k] for k in kept]
 
-    def _agree(self, a: int, b: int, bound: float) -> bool:
+    def _agree(self, a: int, b: int) -> bool:
         """Whether the two states, and those reached from both, have compatible frequencies."""
         todo = [(a, b)]
         while todo:
             a, b = todo.pop()
             n, m = sum(self.seen[a].values()), sum(self.seen[b].values())
-            limit = bound * (1 / math.sqrt(n) + 1 / math.sqrt(m))
+            limit = self.bound * (1 / math.sqrt(n) + 1 / math.sqrt(m))
             if any(abs(self.seen[a].get(c, 0) / n - self.seen[b].get(c, 0) / m) > limit
                    for c in {*self.seen[a], *self.seen[b]}):
                 return False
@@ -101,19 +110,20 @@ class Grammar:
                 else:
                     self.next[into][c] = target
 
-    def _likelihood(self, classes: str) -> float:
-        state, total = 0, 0.0
-        for c in [*classes, _END]:
-            n = self.seen[state].get(c, 0)
-            if not n:
-                return -math.inf
-            total += math.log2(n / sum(self.seen[state].values()))
+    def steps(self, token: str) -> list[tuple[int, str]]:
+        """The states that the token passes, each with the class that follows; empty if the grammar rejects it."""
+        state, steps = 0, []
+        for c in [*token.translate(_CLASSES), _END]:
+            if c not in self.seen[state]:
+                return []
+            steps.append((state, c))
             state = self.next[state].get(c, 0)
-        return total / (len(classes) + 1)
+        return steps
 
     def score(self, token: str) -> float:
         """Log2 likelihood of the token's format for each character; minus infinity if the grammar rejects it."""
-        return self._likelihood(token.translate(_CLASSES))
+        steps = self.steps(token)
+        return sum(math.log2(self.seen[k][c] / sum(self.seen[k].values())) for k, c in steps) / len(steps) if steps else -math.inf
 
 
 def rule_spans(text: str) -> list[tuple[int, int, int]]:
@@ -146,24 +156,49 @@ def find_spans(text: str | None, grammars: list[Grammar]) -> list[tuple[str, int
     return [(KINDS[k], s, e, score) for s, k, e, score in sorted(found)]
 
 
-def learn_grammars(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   max_sampled: int = MAX_SAMPLED) -> list[Grammar]:
-    """Infer a grammar from assigned values and one from access key ids of at most ``max_sampled`` documents."""
-    chosen = docs.select(F.col(id_col).alias("id")).where("id is not null").distinct() \
-        .orderBy(F.xxhash64("id"), "id").limit(max_sampled)
-
-    def labelled(texts: pd.Series) -> pd.Series:
-        return pd.Series([[f"{k}{m}" for t in texts_of for k, m in (
-            [(0, m[2]) for m in _ASSIGN.finditer(t) if len(m[2]) >= 12] + [(1, m[0]) for m in _ACCESS.finditer(t)])]
-            for texts_of in ([t] for t in texts)])
-
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")) \
-        .where(F.col("text").contains("=") | F.col("text").contains(":") | F.col("text").contains("AKIA")) \
-        .join(F.broadcast(chosen), "id").select(F.explode(F.pandas_udf(labelled, "array<string>")("text")).alias("x")) \
-        .distinct().orderBy("x").limit(max_sampled).collect()
-    values = [r.x for r in rows]
-    by_kind = [[v[1:] for v in values if v[0] == k] for k in "01"]
-    return [Grammar(v) for v in by_kind if len(v) >= MIN_EXAMPLES]
+def _labelled(text: Column) -> Column:
+    """The credentials that a name or a prefix gives away, as an array of (kind number, value)."""
+    def found(kind: int, pattern: re.Pattern, group: int) -> Column:
+        flags = "(?i)" if pattern.flags & re.IGNORECASE else ""
+        values = F.regexp_extract_all(text, F.lit(flags + pattern.pattern), F.lit(group))
+        return F.transform(values, lambda v: F.struct(F.lit(kind).alias("kind"), v.alias("value")))
+    return F.filter(F.concat(found(0, _ASSIGN, 2), found(1, _ACCESS, 0)), lambda x: F.length(x.value) >= 12)
+
+
+def _learn(values: DataFrame, per_pass: int) -> Grammar:
+    """Infer a grammar that accepts every row of ``value``, with the frequencies and the lowest score of all rows."""
+    def scores(grammar: Grammar) -> Column:
+        return F.pandas_udf(lambda v: v.map(grammar.score).astype(float), "double")("value")
+
+    def steps(v: pd.Series) -> pd.Series:
+        return v.map(lambda x: [f"{state} {c}" for state, c in grammar.steps(x)])
+
+    grammar, size = Grammar(), per_pass
+    while size == per_pass:
+        rejected = values.where(scores(grammar) == -math.inf).orderBy(F.xxhash64("value"), "value").limit(per_pass).collect()
+        grammar.add(r.value for r in rejected)
+        size = len(rejected)
+    passed = values.select(F.explode(F.pandas_udf(steps, "array<string>")("value")).alias("step")).groupBy("step").count()
+    for step, n in passed.collect():
+        state, _, c = step.partition(" ")
+        grammar.seen[int(state)][c] = n
+    grammar.floor = values.agg(F.min(scores(grammar))).first()[0]
+    return grammar
+
+
+def learn_grammars(docs: DataFrame, text_col: str = "text", per_pass: int = EXAMPLES_PER_PASS) -> list[Grammar]:
+    """Infer a grammar from the assigned values of all documents and one from all their access key ids.
+
+    At most ``per_pass`` values are collected at a time: first any, then those that the grammar still rejects.
+    """
+    text = F.col(text_col)
+    values = docs.where(text.contains("=") | text.contains(":") | text.contains("AKIA")) \
+        .select(F.explode(_labelled(text)).alias("x")).select("x.*").distinct().persist()
+    try:
+        sizes = sorted(values.groupBy("kind").count().collect())
+        return [_learn(values.where(F.col("kind") == kind), per_pass) for kind, n in sizes if n >= MIN_EXAMPLES]
+    finally:
+        values.unpersist()
 
 
 def secret_spans(grammars: list[Grammar], text_col: str = "text") -> Column:
