@@ -4,16 +4,19 @@ Three plain rules propose spans: a value assigned to a secret's name, an access
 id, and a long hexadecimal run. The values of the first two are labelled credentials.
 From them a probabilistic automaton is inferred for each kind: the strings, written as
 character classes, form a prefix tree, and states whose outgoing frequencies agree
-(Hoeffding bound) are merged. Every other token that could be a credential is then
-scored by how likely its format is under each automaton.
+(Hoeffding bound) are merged. Every other token of 12 or more characters is then scored
+by how likely its format is under each automaton. One without digits may also be a long
+word: it counts only if it is likelier as a credential than as an ordinary token, by a
+model of each character after the two before it.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,10 +33,13 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
                      re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-_FROM_DIGIT = re.compile(r"[0-9][A-Za-z0-9+/_.=-]*")
-_TOKEN = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_.=-")
-_CLASSES = {ord(c): new for old, new in (("0123456789", "0"), ("abcdef", "a"), ("ghijklmnopqrstuvwxyz", "g"),
-                                         ("ABCDEF", "A"), ("GHIJKLMNOPQRSTUVWXYZ", "G")) for c in old}
+_TOKEN = re.compile(r"[A-Za-z0-9+/_.=-]{12,}")
+_DIGIT = re.compile(r"[0-9]")
+_MEMBERS = {"0": "0123456789", "a": "abcdef", "g": "ghijklmnopqrstuvwxyz", "A": "ABCDEF", "G": "GHIJKLMNOPQRSTUVWXYZ"}
+_CLASSES = {ord(c): new for new, old in _MEMBERS.items() for c in old}
+#: Number of each byte among the characters of tokens; 0 stands for all that separate tokens.
+_NUMBERS = np.zeros(256, np.int32)
+_NUMBERS[np.frombuffer("".join([*_MEMBERS.values(), "+/_.=-"]).encode(), np.uint8)] = range(1, 69)
 _END = ""
 
 
@@ -125,6 +131,36 @@ class Grammar:
         steps = self.steps(token)
         return sum(math.log2(self.seen[k][c] / sum(self.seen[k].values())) for k, c in steps) / len(steps) if steps else -math.inf
 
+    def expected(self, token: str) -> float:
+        """Log2 of how often the examples let expect this very token; characters of one class are equally likely."""
+        examples = sum(seen.get(_END, 0) for seen in self.seen)
+        return math.log2(examples or 1) + self.score(token) * (len(token) + 1) \
+            - sum(math.log2(len(_MEMBERS.get(c, c))) for c in token.translate(_CLASSES))
+
+
+class OrdinaryTokens:
+    """How likely each character of a token is after the two before it, from counts of such triples."""
+
+    def __init__(self, triples: np.ndarray | None = None):
+        three = np.zeros((69, 69, 69)) if triples is None else triples.reshape(69, 69, 69)
+        self.levels = [(counts, counts.sum(-1)) for counts in (three.sum((0, 1)), three.sum(0), three)]
+
+    def expected(self, token: str) -> float:
+        """Log2 of how often this very token is to be expected among the others; it was counted once itself."""
+        triples, share = _triples(token), 1 / 69
+        for k, (counts, totals) in enumerate(self.levels):  # rare contexts lean on the shorter one
+            after = triples[2 - k:]
+            share = (np.maximum(counts[after] - 1, 0) + 8 * share) / (np.maximum(totals[after[:-1]] - 1, 0) + 8)
+        return math.log2(max(self.levels[0][0][0], 1)) + float(np.log2(share).sum())
+
+
+def _triples(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The characters of all tokens and their ends, each after the two before it in the same token."""
+    numbers = _NUMBERS[np.frombuffer(f"  {text} ".encode("ascii", "replace"), np.uint8)]
+    before, last, now = numbers[:-2], numbers[1:-1], numbers[2:]
+    inside = (last > 0) | (now > 0)
+    return np.where(last > 0, before, 0)[inside], last[inside], now[inside]
+
 
 def rule_spans(text: str) -> list[tuple[int, int, int]]:
     """Spans (start, kind number, end) of the three plain rules, end exclusive, in code points."""
@@ -136,23 +172,30 @@ def rule_spans(text: str) -> list[tuple[int, int, int]]:
     return spans + [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
 
 
-def find_spans(text: str | None, grammars: list[Grammar]) -> list[tuple[str, int, int, float]]:
+def _learned_score(token: str, grammars: list[Grammar], ordinary: OrdinaryTokens) -> float:
+    """The token's best score under the grammars that take it for a credential, or minus infinity."""
+    best = -math.inf
+    for grammar in grammars:
+        score = grammar.score(token)
+        if score > best and score >= grammar.floor and (
+                _DIGIT.search(token) or grammar.expected(token) > ordinary.expected(token)):
+            best = score
+    return best
+
+
+def find_spans(text: str | None, grammars: list[Grammar],
+               ordinary: OrdinaryTokens = OrdinaryTokens()) -> list[tuple[str, int, int, float]]:
     """All spans of a whole text as (kind, start, end, score), by start; learned ones overlap no other."""
     text = text or ""
     spans = rule_spans(text)
     found = [(s, k, e, 1.0) for s, k, e in spans]
-    if grammars:
-        last = 0
-        for m in _FROM_DIGIT.finditer(text):
-            start, end = m.span()
-            while start > last and text[start - 1] in _TOKEN:
-                start -= 1
-            last = end
-            token = text[start:end].rstrip(".")
-            if len(token) >= 12 and not any(s < end and start < e for s, _, e in spans):
-                score, floor = max((g.score(token), g.floor) for g in grammars)
-                if score >= floor and score > -math.inf:
-                    found.append((start, 3, start + len(token), 2.0 ** score))
+    for m in _TOKEN.finditer(text) if grammars else ():
+        start, end = m.span()
+        token = m[0].rstrip(".")
+        if len(token) >= 12 and not any(s < end and start < e for s, _, e in spans):
+            score = _learned_score(token, grammars, ordinary)
+            if score > -math.inf:
+                found.append((start, 3, start + len(token), 2.0 ** score))
     return [(KINDS[k], s, e, score) for s, k, e, score in sorted(found)]
 
 
@@ -201,10 +244,34 @@ def learn_grammars(docs: DataFrame, text_col: str = "text", per_pass: int = EXAM
         values.unpersist()
 
 
-def secret_spans(grammars: list[Grammar], text_col: str = "text") -> Column:
+def learn_ordinary(docs: DataFrame, text_col: str = "text") -> OrdinaryTokens:
+    """Count the triples of characters in the distinct tokens of all documents."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(69 ** 3, np.int64)
+        for batch in batches:
+            before, last, now = _triples(" ".join(batch["token"]))
+            np.add.at(counts, (before * 69 + last) * 69 + now, 1)
+        seen = counts.nonzero()[0]
+        yield pd.DataFrame({"triple": seen, "n": counts[seen]})
+
+    tokens = F.explode(F.regexp_extract_all(text_col, F.lit("[A-Za-z0-9+/_.=-]+"), F.lit(0)))
+    rows = docs.select(tokens.alias("token")).select(F.rtrim("token", F.lit(".")).alias("token")).distinct() \
+        .mapInPandas(count, "triple long, n long").groupBy("triple").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(69 ** 3)
+    counts[rows["triple"].to_numpy()] = rows["n"].to_numpy()
+    return OrdinaryTokens(counts)
+
+
+def learn(docs: DataFrame, text_col: str = "text") -> tuple[list[Grammar], OrdinaryTokens]:
+    """The grammars of credentials, and the ordinary tokens to compare with if there are any grammars."""
+    grammars = learn_grammars(docs, text_col)
+    return grammars, learn_ordinary(docs, text_col) if grammars else OrdinaryTokens()
+
+
+def secret_spans(grammars: list[Grammar], ordinary: OrdinaryTokens, text_col: str = "text") -> Column:
     """The spans of every text as an array of (kind, start, end, score); null counts as empty."""
     def run(texts: pd.Series) -> pd.Series:
-        return pd.Series([[dict(zip(("kind", "start", "end", "score"), s)) for s in find_spans(t, grammars)]
+        return pd.Series([[dict(zip(("kind", "start", "end", "score"), s)) for s in find_spans(t, grammars, ordinary)]
                           for t in texts])
     return F.pandas_udf(run, SPANS)(F.col(text_col))
 
@@ -223,6 +290,6 @@ def redact(text: str | None, spans: list[tuple[str, int, int, float]], mark: str
 
 def redact_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The documents with all credentials in their texts replaced; all rows and columns stay."""
-    grammars = learn_grammars(docs, text_col=text_col)
-    clean = F.pandas_udf(lambda texts: pd.Series([redact(t, find_spans(t, grammars)) for t in texts], dtype=object), "string")
+    learned = learn(docs, text_col)
+    clean = F.pandas_udf(lambda texts: pd.Series([redact(t, find_spans(t, *learned)) for t in texts], dtype=object), "string")
     return docs.withColumn(text_col, clean(text_col))

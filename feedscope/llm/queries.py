@@ -48,7 +48,7 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credentials in every document: counts, the spans, and a digest of those that plain rules find."""
     docs = read_table(spark, tables_dir, "documents")
-    found = docs.select("doc_id", credentials.secret_spans(credentials.learn_grammars(docs)).alias("found"))
+    found = docs.select("doc_id", credentials.secret_spans(*credentials.learn(docs)).alias("found"))
     return found.select("doc_id", *[_count("found", k).alias(f"n_{k}") for k in credentials.KINDS],
                         F.sha2(_listed(F.filter("found", lambda s: s.kind != "learned")), 256).alias("base_sha256"),
                         _listed(F.col("found")).alias("spans"))
