@@ -3,7 +3,8 @@
 Every block of a page has a density: its characters for each tag, adjusted by how
 much of them is link text. The subtree whose children have the largest sum of
 densities holds the article. The lowest density on the way from it to the page's body
-is the threshold by which further parts of the page count as content.
+is the threshold by which further parts beside that way count as content. Headings are
+short and go with what they head.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ _INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em fo
     small span strike strong sub sup time tt u var wbr img br input link meta area source track embed param
     picture video audio nobr""".split())
 _VOID = frozenset("hr col base".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Words in a class, id or role that mark parts around an article.
 _MARKS = frozenset("""ad ads adv advert adverts advertisement advertising banner sponsor sponsored promo promotion sidebar
     menu nav navbar navigation breadcrumb breadcrumbs footer comment comments reply replies disqus respond cookie cookies
@@ -171,10 +173,19 @@ def main_text(html: str | None) -> str:
     threshold = min(density[k] for k in path)
     chosen = widened(best)
     parts = [(chosen, page.end[chosen])]
-    for k in range(1, len(density)):  # other branches of the body that are as dense as the way to the article
-        if page.parent[k] == 0 and k not in path and density[k] >= threshold and page.tags[chosen] not in ("article", "main"):
-            parts.append((k, page.end[k]))
-    return "\n".join(text for node, text in page.blocks if any(a <= node < b for a, b in parts))
+    if page.tags[chosen] not in ("article", "main"):
+        way, headed = set(path), {}  # for each element on the way: whether the part after the current one is content
+        for k in range(len(density) - 1, 0, -1):
+            around = page.parent[k]
+            if around not in way or around == chosen:
+                continue
+            heading = page.tags[k] in _HEADINGS
+            content = k in way or density[k] >= threshold or heading and (page.tags[k] == "h1" or headed.get(around, False))
+            if content and k not in way:
+                parts.append((k, page.end[k]))
+            headed[around] = content
+    inside = {k for a, b in parts for k in range(a, b)}
+    return "\n".join(text for node, text in page.blocks if node in inside)
 
 
 def extracted_text(html_col: str = "html") -> Column:
