@@ -18,7 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _RAW = frozenset("script style noscript template iframe svg math title textarea object canvas".split())
-_BOILERPLATE = _RAW | frozenset("head nav footer aside form button select menu dialog fieldset".split())
+_BOILERPLATE = _RAW | frozenset("head nav footer aside button select menu dialog fieldset".split())
 _INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rt rp s samp
     small span strike strong sub sup time tt u var wbr img br input link meta area source track embed param
     picture video audio nobr""".split())
@@ -29,6 +29,8 @@ _MARKS = frozenset("""ad ads adv advert adverts advertisement advertising banner
     menu nav navbar navigation breadcrumb breadcrumbs footer comment comments reply replies disqus respond cookie cookies
     consent notice notices notification alert popup modal overlay share sharing social related recommended newsletter
     subscribe subscription widget toolbar pagination pager contentinfo complementary search login signup""".split())
+#: Those of the marks whose parts may hold more text than the article.
+_REPLIES = frozenset("comment comments reply replies disqus respond".split())
 _CLOSES = {"li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}, "dd": {"dd", "dt"},
            "dt": {"dd", "dt"}, "option": {"option"}}
 _OPEN = re.compile(r"<(?:(!--)|[!?]|(/?)([a-zA-Z][^\s/>]*))")
@@ -47,10 +49,14 @@ class _Page:
         self.buffer: list[str] = []
         self.stack: list[tuple[str, int]] = [("body", 0)]  # the element's name and its node, -1 inside boilerplate
         self.link = 0  # depth of the stack at which a link opened
+        self.marked: dict[int, bool] = {}  # forms and elements with a mark, and whether it is one of replies
+        self.replies: set[int] = set()  # articles that are replies
         self._read(html)
         self._flush()
         while self.stack:
             self._pop()
+        self.dropped = self._around_article() if self.marked else [False] * len(self.tags)
+        self.blocks = [(k, text) for k, text in self.blocks if not self.dropped[k]]
 
     def _flush(self) -> None:
         text = " ".join(unescape("".join(self.buffer)).split())
@@ -80,15 +86,67 @@ class _Page:
             self._pop()
         around = self.stack[-1][1]
         drop = around < 0 or tag in _BOILERPLATE or tag == "header" and not any(t == "article" for t, _ in self.stack)
-        if not drop and tag not in ("body", "html", "main", "article"):
-            names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower()
-            drop = bool(names) and not _MARKS.isdisjoint(_WORD.findall(names))
+        if not drop:
+            names = _WORD.findall(" ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower())
+            replies = not _REPLIES.isdisjoint(names)
+            if tag in ("main", "article"):
+                if replies:
+                    self.replies.add(len(self.tags))
+            elif tag == "form" or not _MARKS.isdisjoint(names):
+                self.marked[len(self.tags)] = replies
         self.stack.append((tag, -1 if drop else len(self.tags)))
         if not drop:
             for column, value in ((self.tags, tag), (self.parent, around), (self.end, 0), (self.chars, 0),
                                   (self.linked, 0), (self.links, 0)):
                 column.append(value)
 
+    def _around_article(self) -> list[bool]:
+        """Whether each node is in a marked element that holds neither the article nor most of its text outside links.
+
+        On a page without an article or main element, the text is the whole page's. The innermost
+        elements are judged first, and what they drop no longer counts.
+        """
+        n = len(self.tags)
+        mark, depth, size = [0] * n, [0] * n, [0] * n  # the nearest marked element, the number around, text below
+        kept = {k: 0 for k in (0, *self.marked)}  # text that is left in each marked element
+        titled = set()
+        for k in range(n):
+            above = max(self.parent[k], 0)
+            mark[k], depth[k] = (k, depth[above] + 1) if k in self.marked else (mark[above], depth[above])
+            size[k] = self.chars[k] - self.linked[k]
+            kept[mark[k]] += size[k]
+            if self.tags[k] == "h1":
+                titled.add(mark[k])
+        for k in range(n - 1, 0, -1):
+            size[self.parent[k]] += size[k]
+        article = min((k for k in range(1, n) if self.tags[k] in ("article", "main") and k not in self.replies),
+                      key=lambda k: (depth[k], -size[k]), default=0)
+        holders, k = set(), mark[article]
+        while k:
+            holders.add(k)
+            k = mark[self.parent[k]]
+        total, drop = size[article], set()
+        levels: dict[int, list[int]] = {}
+        for k in self.marked:
+            if article < k < self.end[article]:
+                levels.setdefault(depth[k], []).append(k)
+            elif k not in holders:
+                drop.add(k)
+        for level in sorted(levels, reverse=True):
+            titled |= {mark[self.parent[k]] for k in levels[level] if k in titled}
+            replies = {k for k in levels[level] if self.marked[k] and k not in titled}
+            total -= sum(kept[k] for k in replies)
+            small = {k for k in levels[level] if k not in replies and 2 * kept[k] <= total}
+            total -= sum(kept[k] for k in small)
+            drop |= replies | small
+            for k in levels[level]:
+                if k not in drop:
+                    kept[mark[self.parent[k]]] += kept[k]
+        dropped = [False] * n
+        for k in range(1, n):
+            dropped[k] = k in drop or dropped[self.parent[k]]
+        return dropped
+
     def _read(self, html: str) -> None:
         at, size = 0, len(html)
         while at < size:
@@ -135,7 +193,9 @@ class _Page:
 def _densities(page: _Page) -> list[float]:
     """Composite text density of each node; zero counts in a ratio are taken as one."""
     n = len(page.tags)
-    chars, linked, links, tags = page.chars[:], page.linked[:], page.links[:], [1 + x for x in page.links]
+    chars, linked, links = ([0 if out else x for x, out in zip(column, page.dropped)]
+                            for column in (page.chars, page.linked, page.links))
+    tags = [0 if out else 1 + x for x, out in zip(page.links, page.dropped)]
     for k in range(n - 1, 0, -1):
         for column in (chars, linked, links, tags):
             column[page.parent[k]] += column[k]
