@@ -94,7 +94,7 @@ def personal_spans(text_col: str = "text") -> Column:
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     none = F.expr("cast(array() as array<struct<start: int, order: int, kind: string, end: int, score: double>>)")
-    numbers = F.concat(*[_spans(text, k) for k in KINDS if k not in ("email", "phone")],
-                       F.when(text.contains("+"), _spans(text, "phone")).otherwise(none))
+    numbers = F.concat(*[_spans(text, k) for k in KINDS if k not in ("email", "phone")])
     return F.array_sort(F.concat(F.when(text.contains("@"), _spans(text, "email")).otherwise(none),
+                                 F.when(text.contains("+"), _spans(text, "phone")).otherwise(none),
                                  F.when(text.rlike("[0-9]{2}|[0-9][ .-][0-9]"), numbers).otherwise(none)))
