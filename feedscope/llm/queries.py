@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedscope.llm import credentials, decontamination, likelihood, mixing, pages, personal, quality, simhash, tokens, topk
+from feedscope.llm import alignment, credentials, decontamination, likelihood, mixing, pages, personal, phrases, \
+    quality, simhash, tokens, topk
+from feedscope.session import scratch_dir
 from feedscope.sources.tables import read_table
 
 
@@ -93,3 +95,26 @@ def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = likelihood.text_likelihood(read_table(spark, tables_dir, "documents"), ~_held_out(5))
     return scored.select("doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score",
                          "score")
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of two or three words that belong together most, for each language of the documents."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))
+
+
+def document_token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document; ``TOKENIZER_DIR`` names the vocabularies."""
+    vocabularies = os.environ["TOKENIZER_DIR"]
+    aligned = alignment.align_texts(read_table(spark, tables_dir, "documents").select("doc_id", "text"),
+                                    os.path.join(vocabularies, "byte_bpe_50k.json"),
+                                    os.path.join(vocabularies, "piece_bpe_32k.model"))
+    path = f"{scratch_dir(spark, 'alignment')}/documents"
+    aligned.select(F.monotonically_increasing_id().alias("line"), "row.doc_id", "n_a", "n_b", "n_groups", "n_links", "links",
+                   F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")).write.parquet(path)
+    aligned = spark.read.parquet(path)
+    support = f"{path}-support"
+    alignment.link_support(aligned).write.parquet(support)
+    scores = alignment.supported_links(aligned, spark.read.parquet(support), "line")
+    return aligned.join(scores, "line", "left").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_best", "count_sum")],
+        "groups_sha256")
