@@ -15,20 +15,22 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 #: A space, the word after it, and what follows up to the next space after a word.
 _STRETCH = re.compile(r" \s*\S+(?:[^\S ]\s*\S+)*(?:\s+\Z)?|\s+\Z")
-#: Remembered stretches of a task at most; then it starts afresh.
-REMEMBERED = 500_000
+#: Remembered stretches of a Python worker at most; then it starts afresh.
+REMEMBERED = 200_000
 #: Characters of text aligned at once inside a task; a longer text is aligned alone.
-CHUNK_CHARS = 2_000_000
+CHUNK_CHARS = 400_000
 _ALIGNED = "n_a long, n_b long, n_groups long, n_links long, groups string, links array<struct<a:int,b:int,n:int>>"
 
 
@@ -107,7 +109,7 @@ def _pieces(piece_model: bytes) -> _Vocabulary:
 
 
 class _Aligner:
-    """Aligns many texts at once; one for each task."""
+    """Aligns many texts at once."""
 
     def __init__(self, tokenizer_json: str, piece_model: bytes):
         self.a, self.b = _byte_level(tokenizer_json), _pieces(piece_model)
@@ -177,6 +179,12 @@ class _Aligner:
             ["n_a", "n_b", "n_groups", "n_links", "groups", "links"])
 
 
+@lru_cache(1)
+def _aligner(tokenizer_json: str, piece_model: bytes) -> _Aligner:
+    """One aligner for all tasks of a Python worker."""
+    return _Aligner(tokenizer_json, piece_model)
+
+
 def align_texts(docs: DataFrame, byte_tokenizer: str, piece_model: str, text_col: str = "text") -> DataFrame:
     """Align the tokens of every whole text.
 
@@ -191,15 +199,14 @@ def align_texts(docs: DataFrame, byte_tokenizer: str, piece_model: str, text_col
     schema = StructType([StructField("row", StructType(rest)), *StructType.fromDDL(_ALIGNED)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = _Aligner(tokenizer_json, model)
+        aligner = _aligner(tokenizer_json, model)
         for batch in batches:
-            texts = batch["text"].to_pylist()
-            ends = np.cumsum([len(t or "") for t in texts])
+            ends = np.cumsum(pc.fill_null(pc.utf8_length(batch["text"]), 0).to_numpy(zero_copy_only=False), dtype="int64")
             start = 0
-            while start < len(texts):
+            while start < batch.num_rows:
                 done = ends[start - 1] if start else 0
                 stop = max(start + 1, int(np.searchsorted(ends, done + CHUNK_CHARS, "right")))
-                aligned = aligner.align(texts[start:stop])
+                aligned = aligner.align(batch["text"].slice(start, stop - start).to_pylist())
                 yield pa.RecordBatch.from_arrays([batch["row"].slice(start, stop - start), *aligned.columns],
                                                  ["row", *aligned.schema.names])
                 start = stop

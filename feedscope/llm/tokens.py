@@ -73,9 +73,10 @@ class TokenCounter(dict):
     def count(self, text: str | None) -> int:
         if not text:
             return 0
-        if not self.shortcut or _BEYOND.search(text):
+        lowered = text.lower()
+        if not self.shortcut or _BEYOND.search(text) or _BEYOND.search(lowered):
             return self.whole(text)
-        return sum(map(self.__getitem__, _PRETOKEN.findall(text.lower())))
+        return sum(map(self.__getitem__, _PRETOKEN.findall(lowered)))
 
 
 def token_count(tokenizer_path: str, text_col: str = "text") -> Column:
