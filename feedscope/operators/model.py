@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedscope.functions.text import format_keywords
+from feedscope.sources import fs
 
 DEFAULT_PARAMS = {"top_n_words": 10, "min_topic_size": 10, "n_gram_range": [1, 1],
                   "nr_topics": None, "calculate_probabilities": False}
@@ -112,3 +113,22 @@ def load_model(spark: SparkSession, path: str) -> TopicModel:
     params = json.loads(spark.read.text(os.path.join(path, "params")).first()[0])
     params.pop("encoder", None)
     return TopicModel(topics, terms, params)
+
+
+def save_version(model: TopicModel, folder: str, encoder: str | None = None) -> int:
+    """Save a model as the next version in ``folder``; returns its number.
+
+    Older versions stay as they are. The new one is served once it is written whole.
+    """
+    spark = model.topics.sparkSession
+    version = 1 + max(map(int, fs.list_names(spark, os.path.join(folder, "versions"))), default=0)
+    save_model(model, os.path.join(folder, "versions", str(version)), encoder)
+    fs.touch(spark, os.path.join(folder, "served", str(version)))
+    return version
+
+
+def load_version(spark: SparkSession, folder: str, version: int | None = None) -> TopicModel:
+    """The given version of a model, or the newest one that is served."""
+    if version is None:
+        version = max(map(int, fs.list_names(spark, os.path.join(folder, "served"))))
+    return load_model(spark, os.path.join(folder, "versions", str(version)))

@@ -119,22 +119,63 @@ def topic_term_counts(docs: DataFrame, text_col: str = "content") -> DataFrame:
             .groupBy("topic_id", "term").agg(F.count(F.lit(1)).alias("n")))
 
 
-def class_tfidf(counts: DataFrame) -> DataFrame:
-    """Class-based TF-IDF: ``n(t,c) / n(c) * ln(1 + A / n(t))``, A the mean size of non-empty topics."""
-    # One row per topic: small enough for a window over the whole table.
-    per_topic = (counts.groupBy("topic_id").agg(F.sum("n").alias("n_c"))
-                 .withColumn("a", F.avg(F.when(F.col("n_c") > 0, F.col("n_c"))).over(Window.partitionBy())))
-    per_term = counts.groupBy("term").agg(F.sum("n").alias("n_t"))
-    return (counts.join(F.broadcast(per_topic), "topic_id").join(per_term, "term")
-            .select("topic_id", "term", "n",
+def class_tfidf(counts: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+    """Class-based TF-IDF: ``n(t,c) / n(c) * ln(1 + A / n(t))``, A the mean size of non-empty topics.
+
+    With ``within`` every group of rows with equal values there is weighted by itself.
+    """
+    # Without groups there is one row per topic: small enough for a window over the whole table.
+    per_topic = (counts.groupBy(*within, "topic_id").agg(F.sum("n").alias("n_c"))
+                 .withColumn("a", F.avg(F.when(F.col("n_c") > 0, F.col("n_c"))).over(Window.partitionBy(*within))))
+    per_term = counts.groupBy(*within, "term").agg(F.sum("n").alias("n_t"))
+    return (counts.join(per_topic if within else F.broadcast(per_topic), [*within, "topic_id"]).join(per_term, [*within, "term"])
+            .select(*within, "topic_id", "term", "n",
                     (F.col("n") / F.col("n_c") * F.log(1 + F.col("a") / F.col("n_t"))).alias("weight")))
 
 
-def top_weighted_terms(weights: DataFrame, n: int = 10) -> DataFrame:
+def top_weighted_terms(weights: DataFrame, n: int = 10, within: tuple[str, ...] = ()) -> DataFrame:
     """Per topic, terms by weight (rounded to 6 places) descending, ties by term; rank <= n."""
-    w = Window.partitionBy("topic_id").orderBy(F.round("weight", 6).desc(), F.col("term").asc())
+    w = Window.partitionBy(*within, "topic_id").orderBy(F.round("weight", 6).desc(), F.col("term").asc())
     return (weights.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
-            .select("topic_id", F.col("rank").cast("int"), "term", "weight"))
+            .select(*within, "topic_id", F.col("rank").cast("int"), "term", "weight"))
+
+
+def topic_drift(posts: DataFrame, model: TopicModel, within: tuple[str, ...]) -> DataFrame:
+    """How far the live term weights of each topic have moved from the model's, for each group of posts.
+
+    ``posts`` has ``topic_id``, cleaned ``content`` and the columns ``within``. ``drift`` is one less
+    the cosine between the two sets of weights, over all terms of either side; null if one side has none.
+    ``new_keywords`` are those of the ten heaviest live terms that the model does not serve.
+    """
+    groups = [*within, "topic_id"]
+    terms = posts.select(*groups, F.explode(T.word_terms(F.col("content"))).alias("term"))
+    live = class_tfidf(terms.groupBy(*groups, "term").agg(F.count(F.lit(1)).alias("n")), within)
+    served = model.term_weights().groupBy("topic_id", F.lower("term").alias("term")).agg(F.max("weight").alias("served"))
+    served_norms = served.groupBy("topic_id").agg(F.sqrt(F.sum(F.col("served") * F.col("served"))).alias("served_norm"))
+    cosines = (live.join(model.small(served), ["topic_id", "term"], "left").groupBy(*groups)
+               .agg(F.sum(F.col("weight") * F.coalesce("served", F.lit(0.0))).alias("dot"),
+                    F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
+               .join(model.small(served_norms), "topic_id", "left"))
+    drift = F.round(1 - F.col("dot") / F.nullif(F.col("norm") * F.col("served_norm"), F.lit(0.0)), 6)
+    known = model.keywords().select("topic_id", F.lower("term").alias("term"))
+    fresh = (top_weighted_terms(live, 10, within).join(model.small(known), ["topic_id", "term"], "left_anti").groupBy(*groups)
+             .agg(F.sort_array(F.collect_list(F.struct("rank", "term"))).alias("ranked")))
+    return (posts.groupBy(*groups).agg(F.count(F.lit(1)).alias("n_posts"))
+            .join(cosines.select(*groups, drift.alias("drift")), groups, "left").join(fresh, groups, "left")
+            .select(*groups, "n_posts", "drift", F.coalesce("ranked.term", F.array().cast("array<string>")).alias("new_keywords")))
+
+
+def cluster_agreement(labelled: DataFrame) -> DataFrame:
+    """Documents for each pair of ``cluster`` and ``served_topic``, with the share of outliers and the clusters' purity.
+
+    Purity is the share of clustered documents that have their cluster's most common served topic.
+    """
+    pairs = labelled.groupBy("cluster", "served_topic").agg(F.count(F.lit(1)).alias("n_docs"))
+    sizes = pairs.groupBy("cluster").agg(F.sum("n_docs").alias("n"), F.max("n_docs").alias("most"))
+    clustered = F.col("cluster") >= 0
+    figures = sizes.agg((F.coalesce(F.sum(F.when(~clustered, F.col("n"))), F.lit(0)) / F.sum("n")).alias("outlier_share"),
+                        (F.sum(F.when(clustered, F.col("most"))) / F.sum(F.when(clustered, F.col("n")))).alias("purity"))
+    return pairs.join(F.broadcast(figures))
 
 
 def topic_scorer(model: TopicModel):

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedscope.functions import text as T
 from feedscope.operators import analytics as A
 from feedscope.operators import model as M
 from feedscope.operators import topics as TP
 from feedscope.plans.posts import latest_post_versions
+from feedscope.session import scratch_dir
 
 
 def served_model(spark: SparkSession, tables_dir: str) -> M.TopicModel:
@@ -91,7 +93,6 @@ def keyword_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_round_trip(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Save the served model, load it back and return the loaded model's keyword table."""
-    from feedscope.session import scratch_dir
     target = path or scratch_dir(spark, "model")
     M.save_model(served_model(spark, tables_dir), target)
     # A new session (own SQL settings and views) stands for the serving job.
@@ -144,3 +145,29 @@ def topic_share_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 def topic_trend_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily posts per topic and each topic's share of its day."""
     return A.topic_trend_by_day(enriched_posts(spark, tables_dir))
+
+
+def topic_drift_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed and week, how far each topic's words have moved from the served model."""
+    posts = enriched_posts(spark, tables_dir).filter(F.col("topic_id").isNotNull()) \
+        .withColumn("week_start", F.date_trunc("week", "ingested_at").cast("date"))
+    return TP.topic_drift(posts, served_model(spark, tables_dir), ("source", "week_start")) \
+        .select("source", "week_start", "topic_id", "n_posts", "drift", "new_keywords")
+
+
+def relabel_with_refreshed_model(spark: SparkSession, tables_dir: str, models: str | None = None) -> DataFrame:
+    """Weigh the topics' words anew on the stored posts, save them as a new model version and label all posts with it."""
+    folder = models or scratch_dir(spark, "models")
+    served, posts = served_model(spark, tables_dir), enriched_posts(spark, tables_dir)
+    M.save_version(served, folder)
+    weights = TP.class_tfidf(TP.topic_term_counts(posts.filter(F.col("topic_id").isNotNull())))
+    sizes = posts.filter(F.col("topic_id").isNotNull()).groupBy("topic_id").agg(F.count(F.lit(1)).alias("topic_size"))
+    version = M.save_version(M.TopicModel(sizes, weights.select("topic_id", "term", "weight"), served.params), folder)
+
+    model = M.load_version(spark, folder, version)
+    again = posts.select("source", "id", F.col("topic_id").alias("old_topic_id"), T.word_terms(F.col("content")).alias("tokens"))
+    words = M.keyword_lists(TP.top_weighted_terms(model.terms, model.top_n)).select("topic_id", "topic_label")
+    return (TP.assign_topics(again, model).join(F.broadcast(words), "topic_id", "left")
+            .select("source", "id", "old_topic_id", F.col("topic_id").alias("new_topic_id"), "similarity",
+                    F.when(F.col("topic_id").isNotNull(), F.coalesce("topic_label", F.lit("[]"))).alias("new_label"),
+                    (F.col("topic_id") != F.col("old_topic_id")).alias("moved")))

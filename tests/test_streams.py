@@ -90,7 +90,7 @@ def test_split_and_restart_do_not_change_the_store(spark, odd_dir):
     assert _same(S.read_posts(spark, store).select(*STORE_COLS), expected)
     # Compaction leaves the view unchanged, and readers use the snapshot.
     upto = S.compact(spark, store)
-    assert S._latest_snapshot(spark, store) == upto >= 3
+    assert upto >= 3 and S.open_batches(spark, store) == []
     assert S.read_versions(spark, store).count() == len(expected.collect())
     assert _same(S.read_posts(spark, store).select(*STORE_COLS), expected)
     from feedscope.plans import posts as PP
