@@ -83,6 +83,43 @@ def rejected_payloads(decoded: DataFrame) -> DataFrame:
             .select("source", "capture", "line_no", "event_type", "payload", "payload_class"))
 
 
+CHANGE_ORDER = ("capture", "line_no")
+
+
+def post_changes(decoded: DataFrame) -> DataFrame:
+    """What each decoded event does to a post: ``id, deleted, created_at, content`` beside its place and payload.
+
+    A JSON object with an id delivers the post, whatever the event type. A ``delete`` event names the
+    post by a bare id, which may be a JSON string. ``deleted`` is null for events that do neither.
+    """
+    from feedscope.operators.records import post_fields, with_payload_class
+    bare = trim_text(F.col("payload"))
+    is_object = F.col("payload_class") == P.OBJECT
+    is_delete = (F.col("event_type") == "delete") & ~is_object & (F.length(bare) > 0)
+    as_string = F.when((F.col("payload_class") == P.NON_OBJECT) & bare.startswith('"'),
+                       F.try_variant_get(F.col("_payload"), "$.k", "string"))
+    post_id, _, created_at, content = post_fields(F.col("_payload"))
+    return (with_payload_class(decoded, "payload")
+            .select("source", "capture", "line_no", "event_type", "payload", "payload_class",
+                    F.when(is_object, post_id).when(is_delete, F.coalesce(as_string, bare)).alias("id"),
+                    is_delete.alias("_is_delete"), F.when(is_object, created_at).alias("created_at"),
+                    F.when(is_object, content).alias("content"))
+            .withColumn("deleted", F.when(F.col("id").isNotNull(), F.coalesce("_is_delete", F.lit(False))))
+            .drop("_is_delete"))
+
+
+def latest_changes(changes: DataFrame, before: Column | None = None) -> DataFrame:
+    """The last delivery or delete of every post, by capture and line; ``before`` limits which changes count.
+
+    One partial aggregation on the post key, so a post with very many edits does not meet in one task.
+    """
+    fields = [*CHANGE_ORDER, "deleted", "created_at", "content"]
+    last = F.max(F.struct(*fields)).alias("_last")
+    known = changes.filter(F.col("deleted").isNotNull())
+    return (known if before is None else known.filter(before)).groupBy("source", "id").agg(last).select(
+        "source", "id", *[F.col(f"_last.{f}").alias(f) for f in fields])
+
+
 def deleted_posts_still_stored(decoded: DataFrame) -> DataFrame:
     """Posts announced as deleted that the captures of the same source also delivered."""
     classified = classify_event_payloads(decoded)

@@ -96,6 +96,13 @@ def latest_post_versions(records: DataFrame) -> DataFrame:
         "kafka_partition", "kafka_offset")
 
 
+def latest_posts_with_replies(records: DataFrame) -> DataFrame:
+    """The latest version of every post with ``reply_to``, the id of the post that it answers."""
+    posts = with_payload_class(records).filter(F.col("payload_class") == P.OBJECT)
+    return latest_posts(posts.select(*RECORD_KEY, "ingested_at", *post_fields(F.col("_payload")),
+                                     P.field_text(F.col("_payload"), "in_reply_to_id").alias("reply_to")))
+
+
 def rejected_records(records: DataFrame) -> DataFrame:
     """Records that cannot be stored by id, with the reason and the decoded payload."""
     classified = with_payload_class(records)

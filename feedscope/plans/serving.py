@@ -9,7 +9,9 @@ from feedscope.functions import text as T
 from feedscope.operators import analytics as A
 from feedscope.operators import model as M
 from feedscope.operators import topics as TP
-from feedscope.plans.posts import latest_post_versions
+from feedscope.operators.records import latest_posts_with_replies
+from feedscope.operators.threads import conversations
+from feedscope.plans.posts import feed_records, latest_post_versions
 from feedscope.session import scratch_dir
 
 
@@ -171,3 +173,9 @@ def relabel_with_refreshed_model(spark: SparkSession, tables_dir: str, models: s
             .select("source", "id", "old_topic_id", F.col("topic_id").alias("new_topic_id"), "similarity",
                     F.when(F.col("topic_id").isNotNull(), F.coalesce("topic_label", F.lit("[]"))).alias("new_label"),
                     (F.col("topic_id") != F.col("old_topic_id")).alias("moved")))
+
+
+def conversation_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conversations of stored posts: their root, length, depth, time span and the topics they pass through."""
+    posts = TP.enrich_posts(latest_posts_with_replies(feed_records(spark, tables_dir)), served_model(spark, tables_dir))
+    return conversations(posts)

@@ -52,7 +52,7 @@ def _capture_key(capture):
     return F.regexp_extract(capture, r"([^/]+)$", 1)
 
 
-def _with_event_in_force(lines: DataFrame, state_path: str, batch_id: int) -> DataFrame:
+def with_event_in_force(lines: DataFrame, state_path: str, batch_id: int) -> DataFrame:
     """Put the last event line that earlier batches saw of a capture in front of its new lines.
 
     Also keeps this batch's last event lines, one row for each capture.
@@ -76,7 +76,7 @@ def ingest_handler(archive_path: str, quarantine_path: str, index_path: str | No
         spark, done = lines.sparkSession, os.path.join(archive_path, "_committed", str(int(batch_id)))
         if fs.exists(spark, done):
             return
-        lines = _with_event_in_force(lines, os.path.join(archive_path, "_event_lines"), batch_id)
+        lines = with_event_in_force(lines, os.path.join(archive_path, "_event_lines"), batch_id)
         decoded = E.classify_event_payloads(E.decode_event_stream(lines)).persist()
         accepted = decoded.filter(F.col("payload_class") == "object")
         if index_path:
