@@ -3,8 +3,10 @@
 A document is contaminated when a window of it, as long as a benchmark item,
 shares at least ``similarity`` of its weighted word shingles with the item:
 
-1. Windows: a window that similar shares a shingle with the item, so only places
-   that hold a benchmark shingle open a window, aligned with the item.
+1. Windows: a window that similar can be moved right to its first shared shingle,
+   and from there left over a run of shared shingles, and is never less similar for
+   it. So only places where such a run begins open a window, and only if enough
+   shared shingles follow within the item's length, in whatever order.
 2. Search: every window gets a SimHash. Item fingerprints are indexed by eight
    blocks of eight bits with all neighbours a block may have, which finds every
    item within the Hamming radius.
@@ -28,8 +30,8 @@ RADIUS = 23
 BLOCKS, BLOCK_BITS = 8, 8
 #: Benchmarks with at most this many shingles are sent to all executors (about 30 MB); larger ones are shuffled.
 BROADCAST_SHINGLES = 500_000
-#: The same for documents that hold a benchmark shingle (about 10 MB of ids and places).
-BROADCAST_DOCUMENTS = 100_000
+#: The same for the places where windows open (about 10 MB).
+BROADCAST_PLACES = 500_000
 
 # The shingle hashes ``h`` of the array ``words``, bound to a name so that they are computed once; then
 # ``weights``, the hashes with repeats numbered, so that set operations count weights, and ``fp``, their
@@ -38,7 +40,10 @@ FINGERPRINTED = f"""inline(transform(
     array(transform(sequence(1, greatest(size(words) - {SHINGLE - 1}, 1)),
                     i -> xxhash64(array_join(slice(words, i, {SHINGLE}), ' ')))),
     h -> named_struct(
-        'weights', transform(h, (x, i) -> named_struct('x', x, 'k', size(filter(slice(h, 1, i + 1), y -> y = x)))),
+        'weights', flatten(flatten(transform(array(array_sort(h)), s -> flatten(transform(
+            array(filter(sequence(1, size(s)), i -> i = 1 or get(s, i - 2) <> get(s, i - 1))),
+            b -> transform(b, (v, j) -> transform(sequence(1, coalesce(get(b, j + 1), size(s) + 1) - v),
+                                                  k -> named_struct('x', get(s, v - 1), 'k', k)))))))),
         'fp', aggregate(transform(sequence(0, 63), b -> if(
             2 * size(filter(h, x -> (shiftright(x, b) & 1L) = 1L)) > size(h), shiftleft(1L, b), 0L)), 0L, (a, x) -> a | x))))"""
 
@@ -53,6 +58,24 @@ def _keys(width: int) -> Column:
     return F.transform("words", lambda _, i: F.xxhash64(*[F.get("words", i + k) for k in range(width)]))
 
 
+def _openings(similarity: float) -> Column:
+    """The entries of ``shared``, sorted pairs of ``pos`` and ``key``, at which a window of ``n`` words has to open.
+
+    A similar window holds at least ``similarity`` of the item's shingles. One that opens right behind another
+    shared shingle is covered by the window before it, unless it holds that shingle a second time.
+    """
+    need = F.ceil(F.lit(similarity) * (F.col("n") - F.col("width") + 1) - 1e-9).cast("int")
+
+    def opens(at: Column, i: Column) -> Column:
+        last = at.pos + F.col("n") - F.col("width")
+        before = F.get("shared", i - 1)
+        again = F.exists(F.slice("shared", i + 1, F.col("n") - F.col("width") + 1),
+                         lambda x: (x.key == before.key) & (x.pos <= last))
+        return (F.get("shared", i + need - 1).pos <= last) & ((i == 0) | (before.pos < at.pos - 1) | again)
+
+    return F.filter("shared", opens)
+
+
 def _block(fp: str) -> Column:
     return F.expr(f"shiftright({fp}, {BLOCK_BITS} * block) & {(1 << BLOCK_BITS) - 1}L")
 
@@ -76,16 +99,18 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
     texts = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_key"), _words(text_col).alias("words"))
     found = []
     for width in widths or [SHINGLE]:
-        anchors = items.where(F.col("width") == width).select("n", F.posexplode(_keys(width)).alias("at", "key")) \
-            .where(F.col("at") <= F.col("n") - width).distinct()
+        anchors = items.where(F.col("width") == width).select(F.xxhash64("words").alias("item"), "n", "width",
+                                                              F.posexplode(_keys(width)).alias("at", "key")) \
+            .where(F.col("at") <= F.col("n") - width).drop("at").distinct()
         if anchors.count() <= BROADCAST_SHINGLES:
             anchors = F.broadcast(anchors)
-        found.append(texts.select("doc_id", "text_key", F.posexplode(_keys(width)).alias("pos", "key")).join(anchors, "key")
-                     .select("doc_id", "text_key", F.greatest(F.col("pos") - F.col("at"), F.lit(0)).alias("word"), "n"))
-    places = reduce(DataFrame.unionByName, found).distinct() \
-        .groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).agg(F.collect_list(F.struct("word", "n")).alias("places"))
+        found.append(texts.select("doc_id", "text_key", F.posexplode(_keys(width)).alias("pos", "key")).join(anchors, "key"))
+    places = reduce(DataFrame.unionByName, found).groupBy("doc_id", "text_key", "item", "n", "width") \
+        .agg(F.array_sort(F.collect_set(F.struct("pos", "key"))).alias("shared")) \
+        .select("doc_id", "text_key", "n", F.explode(_openings(similarity).pos).alias("word")) \
+        .groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).agg(F.collect_set(F.struct("word", "n")).alias("places"))
     places = places.checkpoint()
-    if places.count() <= BROADCAST_DOCUMENTS:
+    if (places.agg(F.sum(F.size("places"))).first()[0] or 0) <= BROADCAST_PLACES:
         places = F.broadcast(places)
     hits = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")) \
         .join(places, F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("key"))) \

@@ -21,6 +21,8 @@ from feedscope.session import checkpoint_root
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 1024
 SHARD_BLOCKS = 4096
+#: A source's documents stand in the order of a hash, dealt over as many parts as its leading bits tell apart.
+PART_BITS = 12
 #: The mix repeats a source at most this often.
 MAX_PASSES = 3
 
@@ -104,24 +106,25 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     Sources, ordered by code point with null as the last one, weigh 1, 2, 3, 1, ...
     and share the corpus size; a source gives at most three times its size and
     exactly its target, rounded to a word. Null and wordless texts give no piece.
-    Reruns on the same files agree.
+    A source's words stand in an order made from id, source and text alone, so reruns agree
+    however the input is split; of repeated rows, which are equal, any may come first.
     """
     checkpoint_root(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), word_count(text_col).alias("size"),
                        F.xxhash64(source_col, text_col).alias("text_key")) \
-        .withColumn("row", F.monotonically_increasing_id()).checkpoint()
+        .withColumn("place", F.xxhash64("doc_id", "text_key")).withColumn("row", F.monotonically_increasing_id()).checkpoint()
     by_name = Window.orderBy(F.col("source").asc_nulls_last())
     sources = rows.groupBy("source").agg(F.sum("size").alias("source_size")) \
         .withColumn("s", F.row_number().over(by_name) - 1).withColumn("weight", F.col("s") % 3 + 1)
     sources = _target_level(sources).select("s", "source", "source_size", "target").checkpoint()
     named = rows.join(sources.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name"))).drop("name")
 
-    # First word of each row in its source's stream: within an input part, then over the parts.
-    named = named.withColumn("part", F.shiftright("row", 33))
+    # First word of each row in its source's stream: within a part, then over the parts.
+    named = named.withColumn("part", F.shiftright("place", 64 - PART_BITS))
     parts = named.groupBy("s", "part").agg(F.sum("size").alias("words"))
     earlier = Window.partitionBy("s").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select("s", "part", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("part_start"))
-    inside = Window.partitionBy("s", "part").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("s", "part").orderBy("place", "row").rowsBetween(Window.unboundedPreceding, -1)
     spans = named.select("s", "part", "row", "size", F.coalesce(F.sum("size").over(inside), F.lit(0)).alias("start")) \
         .where("size > 0").join(parts, ["s", "part"]).withColumn("start", F.col("start") + F.col("part_start"))
     cut = spans.withColumn("block", F.explode(F.expr(
@@ -175,18 +178,26 @@ def taken_words(rows: DataFrame, pieces: DataFrame) -> DataFrame:
 def mixed_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """The mix itself: for each piece, the columns of its document with the piece's text, and ``shard``, ``slot``.
 
-    Rows are told apart by id, source and text; of repeated rows, one carries the pieces of all.
+    Rows are told apart by id, source and text; of repeated rows, one carries the pieces of all. Where the
+    documents have a column named ``shard`` or ``slot``, it stays, and the mix's own gets an underscore in front.
     """
     rows, pieces = mix_sources(docs, id_col, text_col, source_col)
-    chosen = pieces.join(rows.select("row", F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key")), "row") \
-        .groupBy("_doc", "_key").agg(F.collect_list(F.struct("shard", "slot", "first_word", "n_words")).alias("_pieces"))
+    chosen = pieces.join(rows.select("row", "doc_id", "text_key"), "row") \
+        .groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("shard", "slot", "first_word", "n_words")).alias("pieces"))
     if not rows.groupBy("doc_id", "text_key").count().where("count > 1").isEmpty():
         docs = docs.dropDuplicates([id_col, source_col, text_col])
+    # The document travels as one value, so that its column names cannot meet those of the mix.
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_col]).alias("doc"), F.col(text_col).alias("text"),
+                        F.col(id_col).alias("own_id"), F.xxhash64(source_col, text_col).alias("own_key"))
     # Words with the white space behind them, so that pieces keep the text's own lines.
-    words = F.split(F.regexp_replace(text_col, r"^[\x20\x09-\x0D]+", ""), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
-    rest = [c for c in docs.columns if c != text_col]
-    same = F.col(id_col).eqNullSafe(F.col("_doc")) & (F.xxhash64(source_col, text_col) == F.col("_key"))
-    taken = docs.join(chosen, same).withColumn("_words", words) \
-        .select(*rest, "_words", F.inline("_pieces"))
-    text = F.array_join(F.slice("_words", (F.col("first_word") + 1).cast("int"), F.col("n_words").cast("int")), "")
-    return taken.withColumn(text_col, text).select(*docs.columns, "shard", "slot")
+    words = F.split(F.regexp_replace("text", r"^[\x20\x09-\x0D]+", ""), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
+    same = F.col("own_id").eqNullSafe(F.col("doc_id")) & (F.col("own_key") == F.col("text_key"))
+    taken = whole.join(chosen, same).select("doc", words.alias("words"), "pieces").select("doc", "words", F.inline("pieces"))
+    text = F.array_join(F.slice("words", (F.col("first_word") + 1).cast("int"), F.col("n_words").cast("int")), "")
+    columns = [text.alias(c) if c == text_col else F.col("doc").getField(c).alias(c) for c in docs.columns]
+    for name in ("shard", "slot"):
+        free = name
+        while free in docs.columns:
+            free = "_" + free
+        columns.append(F.col(name).alias(free))
+    return taken.select(*columns)

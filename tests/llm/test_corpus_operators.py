@@ -1,6 +1,7 @@
 """Operators over whole corpora against brute force, on small made-up rows with odd ones among them."""
 
 import random
+from collections import Counter
 
 import numpy as np
 
@@ -72,6 +73,50 @@ def slow_targets(sizes):
         full |= over
 
 
+def test_benchmark_search_equals_search_of_all_windows(spark):
+    """Few different words, repeated and turned-around parts: every window is compared with every item."""
+    rng = random.Random(11)
+
+    def shingles(words):
+        return Counter(tuple(words[i:i + 5]) for i in range(max(len(words) - 4, 1)))
+
+    items = [sentence(rng, n).split() for n in (200, 60, 60, 24)] + [["la", "li", "lu"] * 14, ["na"] * 30 + sentence(rng, 20).split()]
+    texts = []
+    for k in range(60):
+        item = items[k % len(items)]
+        cut = rng.randrange(1, len(item))
+        parts = [sentence(rng, rng.randrange(30)).split(), item[cut:], rng.choice(([], item[cut:cut + 9])), item[:cut],
+                 rng.choice(([], sentence(rng, 5).split(), item[:12]))]
+        words = sum(parts, [])
+        if k % 3 == 0:
+            words[len(words) // 2] = "other"
+        texts.append(words)
+    expected = set()
+    for d, words in enumerate(texts):
+        for i, item in enumerate(items):
+            whole = shingles(item)
+            for at in range(len(words)):
+                window = shingles(words[at:at + len(item)])
+                if (window & whole).total() >= 0.8 * (window | whole).total():
+                    expected.add((d, i))
+    docs = spark.createDataFrame([(k, " ".join(t), "en", "s", 1) for k, t in enumerate(texts)], DOCS)
+    benchmark = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(items)], "item_id long, text string")
+    hits = {(r.doc_id, r.item_id) for r in decontamination.benchmark_hits(docs, benchmark).collect()}
+    assert hits == expected and {d for d, i in hits if i == 0} >= {0, 6, 12}
+
+
+def test_mix_does_not_depend_on_splits_or_column_names(spark):
+    rng = random.Random(5)
+    rows = [(k, sentence(rng, rng.randrange(60)), "abc"[k % 5 % 3], k, "own") for k in range(300)] + [(7, "one two three", "a", 1, "own")] * 3
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, shard int, first_word string")
+    plans = [Counter((r.doc_id, r.size, r.taken) for r in mixing.taken_words(*mixing.mix_sources(d, block_words=64)).collect())
+             for d in (docs.coalesce(1), docs.repartition(16))]
+    assert plans[0] == plans[1]
+    texts = mixing.mixed_texts(docs)
+    assert texts.columns == [*docs.columns, "_shard", "slot"]
+    assert {r.first_word for r in texts.collect()} == {"own"} and texts.where("shard != doc_id and doc_id != 7").isEmpty()
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(8)
     sources = ["a", "b", "c", "é", None]
