@@ -29,16 +29,33 @@ _MARKS = frozenset("""ad ads adv advert adverts advertisement advertising banner
     menu nav navbar navigation breadcrumb breadcrumbs footer comment comments reply replies disqus respond cookie cookies
     consent notice notices notification alert popup modal overlay share sharing social related recommended newsletter
     subscribe subscription widget toolbar pagination pager contentinfo complementary search login signup""".split())
+#: Words that only say what shape or place a marked part has. A name with any other word, such as ``social-history``, marks nothing.
+_SHAPES = frozenset("""area bar block bottom box btn button buttons column container content div field footer form global group header
+    icon icons inline inner item items label large left link links list main mobile outer page panel post posts right row section
+    site slot small text thread title top unit wrap wrapper zone""".split())
 #: Those of the marks whose parts may hold more text than the article.
 _REPLIES = frozenset("comment comments reply replies disqus respond".split())
 _CLOSES = {"li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}, "dd": {"dd", "dt"},
            "dt": {"dd", "dt"}, "option": {"option"}}
 _OPEN = re.compile(r"<(?:(!--)|[!?]|(/?)([a-zA-Z][^\s/>]*))")
 _TAG_END = re.compile(r"""[^"'>]*(?:(?:"[^"]*"|'[^']*')[^"'>]*)*+>""")
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _WORD = re.compile(r"[a-z]+")
 
 
+def _marks(tag: str, attributes: str) -> set[str]:
+    """The marks among the names in an element's class, id and role. A heading's id is a link target made from its text."""
+    found = set()
+    for attribute, *values in _NAMES.findall(attributes):
+        if tag in _HEADINGS and attribute.lower() == "id":
+            continue
+        for name in "".join(values).lower().split():
+            words = set(_WORD.findall(name))
+            if words <= _MARKS | _SHAPES:
+                found |= words & _MARKS
+    return found
+
+
 class _Page:
     """The block elements of a page outside boilerplate, in page order, with their texts."""
 
@@ -87,12 +104,12 @@ class _Page:
         around = self.stack[-1][1]
         drop = around < 0 or tag in _BOILERPLATE or tag == "header" and not any(t == "article" for t, _ in self.stack)
         if not drop:
-            names = _WORD.findall(" ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower())
-            replies = not _REPLIES.isdisjoint(names)
+            marks = _marks(tag, attributes)
+            replies = not _REPLIES.isdisjoint(marks)
             if tag in ("main", "article"):
                 if replies:
                     self.replies.add(len(self.tags))
-            elif tag == "form" or not _MARKS.isdisjoint(names):
+            elif tag == "form" or marks:
                 self.marked[len(self.tags)] = replies
         self.stack.append((tag, -1 if drop else len(self.tags)))
         if not drop:
