@@ -19,6 +19,8 @@ FIRM = KINDS[:4]
 THRESHOLD = 0.7
 #: Characters in front of a span that are searched for context words.
 CONTEXT = 40
+#: Matches whose starts are added up together.
+BLOCK = 128
 
 _LOCAL_PART = "[A-Za-z0-9._%+-]"
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
@@ -60,23 +62,44 @@ def _confirmed(kind: str, match: Column) -> Column:
 
 
 def _spans(text: Column, kind: str) -> Column:
-    """Confirmed spans of a kind: (start, order, kind, end, score). Starts come from the lengths between matches."""
+    """Confirmed spans of a kind: (start, order, kind, end, score). Starts come from the lengths between matches.
+
+    Lengths are added up over blocks of matches first and then inside each block, so that the time grows with
+    the number of matches and not with its square.
+    """
     pattern = F.lit(PATTERNS[kind])
-    empty = F.expr("cast(array() as array<struct<start: int, match: string>>)")
+    empty = F.expr("cast(array() as array<struct<start: int, match: string, before: string>>)")
+
+    def placed(block: Column, start: Column) -> Column:
+        """The matches of a block that starts at ``start``, each with its start and the characters before it."""
+        tail = F.substr(text, F.greatest(start - CONTEXT, F.lit(0)) + 1, F.least(start, F.lit(CONTEXT)))
+
+        def step(seen: Column, part: Column) -> Column:
+            before = F.substring(F.concat(seen.tail, part.tail), -CONTEXT, CONTEXT)
+            found = F.struct((seen.at + part.gap).alias("start"), part.match.alias("match"), before.alias("before"))
+            return F.struct((seen.at + part.gap + F.length(part.match)).alias("at"),
+                            F.substring(F.concat(before, part.match), -CONTEXT, CONTEXT).alias("tail"),
+                            F.array_append(seen.out, found).alias("out"))
+        return F.aggregate(block, F.struct(start.alias("at"), tail.alias("tail"), empty.alias("out")), step, lambda seen: seen.out)
 
     def located(matches: Column) -> Column:
-        parts = F.zip_with(F.slice(F.split(text, PATTERNS[kind], -1), 1, F.size(matches)), matches,
-                           lambda gap, match: F.struct(F.length(gap).alias("gap"), match.alias("match")))
-        step = F.aggregate(parts, F.struct(F.lit(0).alias("at"), empty.alias("out")), lambda seen, part: F.struct(
-            (seen.at + part.gap + F.length(part.match)).alias("at"),
-            F.array_append(seen.out, F.struct((seen.at + part.gap).alias("start"), part.match.alias("match"))).alias("out")),
-            lambda seen: seen.out)
-        return F.when(F.size(matches) > 0, step).otherwise(empty)
+        parts = F.zip_with(F.slice(F.split(text, PATTERNS[kind], -1), 1, F.size(matches)), matches, lambda gap, match: F.struct(
+            F.length(gap).alias("gap"), F.substring(gap, -CONTEXT, CONTEXT).alias("tail"), match.alias("match")))
+        blocks = F.flatten(F.transform(F.array(parts), lambda p: F.transform(
+            F.sequence(F.lit(1), F.size(p), F.lit(BLOCK)), lambda first: F.slice(p, first, BLOCK))))
+
+        def length(block: Column) -> Column:
+            return F.aggregate(block, F.lit(0), lambda n, part: n + part.gap + F.length(part.match))
+
+        spans = F.flatten(F.flatten(F.transform(F.array(blocks), lambda b: F.zip_with(b, F.slice(F.aggregate(
+            b, F.array(F.lit(0)), lambda starts, block: F.array_append(starts, F.element_at(starts, -1) + length(block))),
+            1, F.size(b)), placed))))
+        return F.when(F.size(matches) > 0, spans).otherwise(empty)
 
     found = F.flatten(F.transform(F.array(F.regexp_extract_all(text, pattern, F.lit(0))), located))
 
     def scored(x: Column) -> Column:
-        before = F.lower(F.substr(text, F.greatest(x.start - CONTEXT, F.lit(0)) + 1, F.least(x.start, F.lit(CONTEXT))))
+        before = F.lower(x.before)
         score = SCORES[kind] + F.when(before.rlike(SUPPORT[kind]), 0.2).otherwise(0.0) \
             - F.when(before.rlike(AGAINST), 0.3).otherwise(0.0)
         return F.struct(x.start.alias("start"), F.lit(KINDS.index(kind)).alias("order"), F.lit(kind).alias("kind"),
