@@ -34,7 +34,6 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _TOKEN = re.compile(r"[A-Za-z0-9+/_.=-]{12,}")
-_DIGIT = re.compile(r"[0-9]")
 _MEMBERS = {"0": "0123456789", "a": "abcdef", "g": "ghijklmnopqrstuvwxyz", "A": "ABCDEF", "G": "GHIJKLMNOPQRSTUVWXYZ"}
 _CLASSES = {ord(c): new for new, old in _MEMBERS.items() for c in old}
 #: Number of each byte among the characters of tokens; 0 stands for all that separate tokens.
@@ -178,7 +177,7 @@ def _learned_score(token: str, grammars: list[Grammar], ordinary: OrdinaryTokens
     for grammar in grammars:
         score = grammar.score(token)
         if score > best and score >= grammar.floor and (
-                _DIGIT.search(token) or grammar.expected(token) > ordinary.expected(token)):
+                grammar.expected(token) > ordinary.expected(token)):
             best = score
     return best
 
