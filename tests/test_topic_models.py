@@ -66,3 +66,19 @@ def test_tree_adds_up(spark, served):
     assert (rows[0].n_docs, rows[0].n_left, rows[0].parent_id, rows[0].keywords) == (41, 2, None, None)
     assert (rows[1].n_docs, rows[1].n_left, rows[1].parent_id) == (27, 1, 0) and set(rows[1].keywords) == {"word1", "word2"}
     assert {(r.topic_id, r.parent_id, r.level, r.n_docs) for r in rows.values() if r.topic_id is not None} == {(0, 0, 1, 12), (1, 1, 2, 11), (2, 1, 2, 15)}
+
+
+def test_topic_vectors_are_not_joined_by_shipping_all_vectors_to_every_task(spark, monkeypatch):
+    texts = [("tea milk cup", "rain wind cloud")[k % 2] + f" word{k % 5}" for k in range(40)]
+    docs = spark.createDataFrame([(k, t, t.split()) for k, t in enumerate(texts)], "doc_id long, text string, tokens array<string>")
+    plans, average = [], models.V.label_centroids
+
+    def watched(df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return average(df, *args)
+
+    monkeypatch.setattr(models.V, "label_centroids", watched)
+    _, _, assignments, centroids = models.fit_topics(docs, k=2)
+    assert "Join" in plans[0] and "Broadcast" not in plans[0]
+    sizes = {r.topic_id: r["count"] for r in assignments.groupBy("topic_id").count().collect()}
+    assert {r.label: r.n_vectors for r in centroids.collect()} == sizes and sum(sizes.values()) == 40
