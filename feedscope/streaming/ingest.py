@@ -3,7 +3,9 @@
 Captures are log files, one per feed and hour, landed as ``<source>/<name>``.
 The ingest job decodes each micro-batch of captures (a capture file always
 arrives whole), keeps the data lines that are one JSON object, and writes
-them verbatim, one per line, to ``archive/source=<feed>/capture=<name>/batch_id=<N>/``.
+them verbatim, one per line, to ``archive/source=<feed>/part=<batch>-<block>/``. A block holds
+whole captures, many of them if they are short, so that the number of files grows with the text and not
+with the captures; ``archive/_lines`` keeps which line of which capture each archived line is.
 Rejected payloads go to a quarantine with their class. A capture may arrive over
 several batches: the last event line of each is kept, so that the event type holds
 on. A batch is marked when it is written; replaying it then writes nothing, so that
@@ -18,7 +20,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedscope.functions.text import trim_text
@@ -27,6 +29,10 @@ from feedscope.sources import fs
 from feedscope.sources.feed import to_kafka_messages
 
 LINES_SCHEMA = "source string, capture string, line_no long, line string"
+#: Where archived lines come from: line ``pos`` of the file in ``source`` and ``part``.
+ORIGIN_SCHEMA = "source string, part string, pos int, capture string, line_no long, batch_id long"
+#: Lines that a file of the archive holds on average, unless a single capture is longer.
+BLOCK_LINES = 10_000
 
 
 def read_capture_files(spark: SparkSession, path: str, stream: bool = True,
@@ -71,6 +77,16 @@ def with_event_in_force(lines: DataFrame, state_path: str, batch_id: int) -> Dat
     return lines if earlier is None else lines.select(*earlier.columns).unionByName(earlier)
 
 
+def in_blocks(accepted: DataFrame, batch_id: int) -> DataFrame:
+    """Add ``part``, the archive folder of each payload's capture, and ``pos``, its line in the file there."""
+    blocks = accepted.groupBy("source").agg(F.ceil(F.count(F.lit(1)) / BLOCK_LINES).alias("_blocks"))
+    block = F.pmod(F.xxhash64("capture"), F.col("_blocks"))
+    in_file = Window.partitionBy("source", "part").orderBy("capture", "line_no")
+    return (accepted.join(F.broadcast(blocks), "source")
+            .withColumn("part", F.format_string(f"{int(batch_id):012d}-%06d", block)).drop("_blocks")
+            .withColumn("pos", F.row_number().over(in_file) - 1))
+
+
 def ingest_handler(archive_path: str, quarantine_path: str, index_path: str | None = None):
     def handle(lines: DataFrame, batch_id: int) -> None:
         spark, done = lines.sparkSession, os.path.join(archive_path, "_committed", str(int(batch_id)))
@@ -85,11 +101,15 @@ def ingest_handler(archive_path: str, quarantine_path: str, index_path: str | No
              .withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("batch_id").parquet(index_path))
-        (accepted.select("source", _capture_key(F.col("capture")).alias("capture"), "line_no", "payload")
-         .repartition("source", "capture").sortWithinPartitions("source", "capture", "line_no")
-         .select("source", "capture", F.lit(f"{int(batch_id):012d}").alias("batch_id"), F.col("payload").alias("value"))
+        placed = in_blocks(accepted.select("source", "capture", "line_no", "payload"), batch_id).persist()
+        (placed.select("source", "part", "pos", "capture", "line_no", F.lit(int(batch_id)).cast("long").alias("batch_id"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("source", "capture", "batch_id").text(archive_path))
+         .partitionBy("batch_id").parquet(os.path.join(archive_path, "_lines")))
+        (placed.repartition("source", "part").sortWithinPartitions("source", "part", "pos")
+         .select("source", "part", F.col("payload").alias("value"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("source", "part").text(archive_path))
+        placed.unpersist()
         (decoded.filter(F.col("payload_class") != "object")
          .select("source", "capture", "line_no", "event_type", "payload", "payload_class")
          .withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
@@ -126,26 +146,39 @@ def _folder_value(name: str) -> Column:
     return F.url_decode(F.regexp_replace(name, r"\+", "%2B")).alias(name)
 
 
-def read_archive(spark: SparkSession, archive_path: str, stream: bool = False) -> DataFrame:
-    """Archive lines as ``(source, capture, part, pos, value)``: one row per archived payload."""
+def read_archive_files(spark: SparkSession, archive_path: str, stream: bool = False) -> DataFrame:
+    """Archive lines as ``(source, part, pos, value)``: one row per archived payload."""
     reader = spark.readStream if stream else spark.read
     files = reader.option("recursiveFileLookup", True).text(archive_path, wholetext=True)
     path = F.col("_metadata.file_path")
     named = files.select(
-        F.regexp_extract(path, r"source=([^/]+)/capture=", 1).alias("source"),
-        F.regexp_extract(path, r"capture=([^/]+)/batch_id=", 1).alias("capture"),
-        F.regexp_extract(path, r"(batch_id=[^/]+/[^/]+)$", 1).alias("part"),
+        F.regexp_extract(path, r"source=([^/]+)/part=", 1).alias("source"),
+        F.regexp_extract(path, r"part=([^/]+)/", 1).alias("part"),
         F.split(F.regexp_replace("value", r"\n$", ""), "\n").alias("_lines"))
-    return (named.select("source", "capture", "part", F.posexplode("_lines").alias("pos", "value"))
-            .select(_folder_value("source"), _folder_value("capture"),
-                    "part", "pos", "value"))
+    return (named.select("source", "part", F.posexplode("_lines").alias("pos", "value"))
+            .select(_folder_value("source"), "part", "pos", "value"))
+
+
+def with_origin(lines: DataFrame, archive_path: str) -> DataFrame:
+    """Add to archive lines the ``capture`` and ``line_no`` that they come from."""
+    spark = lines.sparkSession
+    batches = [r[0] for r in lines.select(F.substring_index("part", "-", 1).cast("long")).distinct().collect()]
+    origin = (spark.read.schema(ORIGIN_SCHEMA).parquet(os.path.join(archive_path, "_lines"))
+              .filter(F.col("batch_id").isin(batches)).drop("batch_id"))
+    return lines.join(origin, ["source", "part", "pos"])
+
+
+def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:
+    """Archive lines as ``(source, capture, line_no, part, pos, value)``: one row per archived payload."""
+    return (with_origin(read_archive_files(spark, archive_path), archive_path)
+            .select("source", _capture_key(F.col("capture")).alias("capture"), "line_no", "part", "pos", "value"))
 
 
-def publish_handler(outbox_path: str):
-    """Write each micro-batch of archive lines as keyless messages, in archive order."""
+def publish_handler(archive_path: str, outbox_path: str):
+    """Write each micro-batch of archive lines as keyless messages, with their place in archive order."""
     def handle(lines: DataFrame, batch_id: int) -> None:
-        messages = lines.select(F.col("source").alias("topic"), F.lit(None).cast("string").alias("key"),
-                                "value", "capture", "part", "pos")
+        messages = with_origin(lines, archive_path).select(
+            F.col("source").alias("topic"), F.lit(None).cast("string").alias("key"), "value", "capture", "line_no")
         (messages.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
          .parquet(outbox_path))
@@ -155,12 +188,12 @@ def publish_handler(outbox_path: str):
 def run_publish(archive_path: str, spark: SparkSession, checkpoint: str, servers: str | None = None,
                 outbox_path: str | None = None, trigger: dict | None = None, name: str | None = None):
     """Follow the archive and publish its lines: to Kafka when ``servers`` is given, else to an outbox table."""
-    lines = read_archive(spark, archive_path, stream=True)
+    lines = read_archive_files(spark, archive_path, stream=True)
     if servers:
         writer = (to_kafka_messages(lines).writeStream.format("kafka")
                   .option("kafka.bootstrap.servers", servers))
     else:
-        writer = lines.writeStream.foreachBatch(publish_handler(outbox_path))
+        writer = lines.writeStream.foreachBatch(publish_handler(archive_path, outbox_path))
     writer = writer.option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
@@ -170,15 +203,13 @@ def run_publish(archive_path: str, spark: SparkSession, checkpoint: str, servers
 def read_outbox(spark: SparkSession, outbox_path: str) -> DataFrame:
     """Published messages with their 0-based position per topic, in archive order.
 
-    A message's position is the number of lines in the archive files before
-    its own (a per-file table, small next to the messages) plus its line
-    position in its file, so no task ever orders a whole topic.
+    A message's position is the number of messages of the captures before its own (a per-capture table,
+    small next to the messages) plus its place in its capture, so no task ever orders a whole topic.
     """
-    from pyspark.sql import Window
-    msgs = spark.read.parquet(outbox_path).dropDuplicates(["topic", "capture", "part", "pos"])
-    files = msgs.groupBy("topic", "capture", "part").agg(F.count(F.lit(1)).alias("n"))
-    before = Window.partitionBy("topic").orderBy("capture", "part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = files.select("topic", "capture", "part",
-                           F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first_seq"))
-    return (msgs.join(offsets, ["topic", "capture", "part"])
+    msgs = spark.read.parquet(outbox_path).dropDuplicates(["topic", "capture", "line_no"])
+    captures = msgs.groupBy("topic", "capture").agg(F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("topic").orderBy("capture").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = captures.select("topic", "capture", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first_seq"))
+    place = F.row_number().over(Window.partitionBy("topic", "capture").orderBy("line_no")) - 1
+    return (msgs.withColumn("pos", place).join(offsets, ["topic", "capture"])
             .select("topic", (F.col("first_seq") + F.col("pos")).cast("long").alias("seq"), "key", "value"))

@@ -76,3 +76,16 @@ def test_no_cached_table_is_left(spark, tmp_path):
     handle(records, 0)
     handle(records, 1)
     assert cached() == before
+
+
+def test_short_captures_share_archive_files_and_keep_their_order(spark, tmp_path, monkeypatch):
+    archive, rejects, outbox, checkpoint = (str(tmp_path / n) for n in ("archive", "rejects", "outbox", "checkpoint"))
+    monkeypatch.setattr(IN, "BLOCK_LINES", 20)
+    rows = [("f", f"f/c{c:02d}", k, f'data: {{"c":{c},"k":{k}}}') for c in range(40) for k in range(3)]
+    handle = IN.ingest_handler(archive, rejects)
+    for batch, parity in enumerate((1, 0)):  # captures of the second batch lie between those of the first
+        handle(spark.createDataFrame([r for r in rows if int(r[1][-2:]) % 2 == parity], IN.LINES_SCHEMA), batch)
+    assert 2 <= len(list((tmp_path / "archive" / "source=f").glob("*/*.txt"))) <= 6
+    IN.run_publish(archive, spark, checkpoint, outbox_path=outbox, trigger={"availableNow": True}).awaitTermination()
+    sent = [(r.seq, r.value.strip()) for r in IN.read_outbox(spark, outbox).orderBy("seq").collect()]
+    assert sent == [(n, r[3][6:]) for n, r in enumerate(rows)]
