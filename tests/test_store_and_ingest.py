@@ -3,9 +3,12 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from feedscope.operators import model as M
 from feedscope.operators import vectors as V
 from feedscope.sources import store as S
+from feedscope.streaming import enrichment as EN
 from feedscope.streaming import ingest as IN
 from feedscope.streaming import monitors as MO
 
@@ -89,3 +92,28 @@ def test_short_captures_share_archive_files_and_keep_their_order(spark, tmp_path
     IN.run_publish(archive, spark, checkpoint, outbox_path=outbox, trigger={"availableNow": True}).awaitTermination()
     sent = [(r.seq, r.value.strip()) for r in IN.read_outbox(spark, outbox).orderBy("seq").collect()]
     assert sent == [(n, r[3][6:]) for n, r in enumerate(rows)]
+
+
+@pytest.mark.parametrize("job", ["store", "fan-out"])
+def test_a_batch_is_cached_in_even_parts_however_its_files_are_split(spark, tmp_path, monkeypatch, job):
+    day = dt.datetime(2026, 3, 2, 12)
+    rows = [("s", 0, k, day, bytearray(b'{"id":"%d","content":"tea"}' % k)) for k in range(400)]  # made-up posts
+    schema = "source string, kafka_partition int, kafka_offset long, ingested_at timestamp, value binary"
+    uneven = spark.createDataFrame(spark.sparkContext.parallelize(rows, 1).union(spark.sparkContext.parallelize(rows[:7], 7)), schema)
+    model = M.TopicModel(spark.createDataFrame([(0, 9)], "topic_id int, topic_size long"),
+                         spark.createDataFrame([(0, "tea", 2.0)], "topic_id int, term string, weight double"))
+    largest, split = [], EN.split_batch
+
+    def watched(records):
+        largest.append(records.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0])
+        return split(records)
+
+    monkeypatch.setattr(EN, "split_batch", watched)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        store = str(tmp_path / "store")
+        S.ensure_store(spark, store)
+        (EN.store_handler(model, store) if job == "store" else EN.fan_out_handler(model, store, str(tmp_path / "archive")))(uneven, 0)
+        assert largest[0] < 200 and S.read_posts(spark, store).count() == 400
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
