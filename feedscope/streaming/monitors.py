@@ -49,25 +49,24 @@ def _merge_interval(intervals: list, x: int) -> bool:
     return True
 
 
-MINUTE_STATE = "offsets string, n_records long, n_objects long"
-MINUTE_OUT = "source string, window_start timestamp, n_records long, n_objects long, n_bad long"
+HOUR_STATE = "minutes string"
+MINUTE_OUT = "source string, minute long, n_records long, n_objects long"
 
 
-def _count_minute(key, batches, state):
-    source, window_start = key
-    if state.exists:
-        raw, n_records, n_objects = state.get
-        seen = json.loads(raw)
-    else:
-        seen, n_records, n_objects = {}, 0, 0
+def _count_minutes(key, batches, state):
+    minutes = json.loads(state.get[0]) if state.exists else {}
+    touched = set()
     for pdf in batches:
-        for part, off, obj in zip(pdf["kafka_partition"], pdf["kafka_offset"], pdf["is_object"]):
-            if _merge_interval(seen.setdefault(str(part), []), int(off)):
-                n_records += 1
-                n_objects += int(obj)
-    state.update((json.dumps(seen), n_records, n_objects))
-    yield pd.DataFrame({"source": [source], "window_start": [window_start], "n_records": [n_records],
-                        "n_objects": [n_objects], "n_bad": [n_records - n_objects]})
+        for minute, part, off, obj in zip(pdf["minute"].tolist(), pdf["kafka_partition"].tolist(), pdf["kafka_offset"].tolist(),
+                                          pdf["is_object"].tolist()):
+            touched.add(minute)
+            counted = minutes.setdefault(str(minute), [{}, 0, 0])
+            if _merge_interval(counted[0].setdefault(str(part), []), int(off)):
+                counted[1] += 1
+                counted[2] += int(obj)
+    state.update((json.dumps(minutes),))
+    rows = [(key[0], minute, *minutes[str(minute)][1:]) for minute in sorted(touched)]
+    yield pd.DataFrame(rows, columns=["source", "minute", "n_records", "n_objects"])
 
 
 def records_per_minute(stream: DataFrame) -> DataFrame:
@@ -75,13 +74,18 @@ def records_per_minute(stream: DataFrame) -> DataFrame:
 
     The state of a window is the set of record offsets seen per partition,
     kept as intervals, so copies count once and memory stays small for the
-    contiguous offsets a broker hands out.
+    contiguous offsets a broker hands out. The windows of a feed's hour share one
+    state row: a call for each minute would cost far more than its few records.
     """
     cls, _ = P.classify(P.payload_text(F.col("value")))
-    rows = stream.select("source", F.window("ingested_at", "1 minute").start.alias("window_start"),
-                         "kafka_partition", "kafka_offset", (cls == P.OBJECT).alias("is_object"))
-    return rows.groupBy("source", "window_start").applyInPandasWithState(
-        _count_minute, MINUTE_OUT, MINUTE_STATE, "update", GroupStateTimeout.NoTimeout)
+    minute = F.floor(F.unix_seconds("ingested_at") / 60)
+    rows = stream.filter(F.col("ingested_at").isNotNull()).select(
+        "source", F.floor(minute / 60).alias("hour"), minute.alias("minute"), "kafka_partition", "kafka_offset",
+        (cls == P.OBJECT).alias("is_object"))
+    counts = rows.groupBy("source", "hour").applyInPandasWithState(
+        _count_minutes, MINUTE_OUT, HOUR_STATE, "update", GroupStateTimeout.NoTimeout)
+    return counts.select("source", F.timestamp_seconds(F.col("minute") * 60).alias("window_start"), "n_records", "n_objects",
+                         (F.col("n_records") - F.col("n_objects")).alias("n_bad"))
 
 
 POST_STATE = "ingested_us long, kafka_offset long, kafka_partition int, topic_id int"
