@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections import Counter
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -88,30 +89,32 @@ def records_per_minute(stream: DataFrame) -> DataFrame:
                          (F.col("n_records") - F.col("n_objects")).alias("n_bad"))
 
 
-POST_STATE = "ingested_us long, kafka_offset long, kafka_partition int, topic_id int"
+#: Posts share this many state rows: a call for each post would cost far more than comparing its versions.
+POST_GROUPS = 1 << 14
+POST_STATE = "versions string"
 DELTA_OUT = "topic_id int, delta long"
 
 
 def _post_versions(key, batches, state):
-    best = state.get if state.exists else None
-    start = best
+    """Keep each post's newest ``[time, offset, partition, topic]``, by source and id."""
+    newest = json.loads(state.get[0]) if state.exists else {}
+    deltas = Counter()
     for pdf in batches:
-        for row in zip(pdf["ingested_us"], pdf["kafka_offset"], pdf["kafka_partition"], pdf["topic_id"]):
-            order = (int(row[0]), int(row[1]), int(row[2]))
-            if best is None or order > tuple(best[:3]):
-                best = (order[0], order[1], order[2], None if pd.isna(row[3]) else int(row[3]))
-    if best is start:
-        return
-    state.update(best)
-    old = None if start is None else start[3]
-    new = best[3]
-    out = []
-    if old is not None:
-        out.append((old, -1))
-    if new is not None:
-        out.append((new, 1))
-    if out:
-        yield pd.DataFrame(out, columns=["topic_id", "delta"])
+        for source, post, *version in zip(*(pdf[c].tolist() for c in (
+                "source", "id", "ingested_us", "kafka_offset", "kafka_partition", "topic_id"))):
+            posts = newest.setdefault(source, {})
+            old = posts.get(post)
+            if old is None or version[:3] > old[:3]:
+                version[3] = None if pd.isna(version[3]) else int(version[3])
+                posts[post] = version
+                deltas[version[3]] += 1
+                if old is not None:
+                    deltas[old[3]] -= 1
+    if deltas:
+        state.update((json.dumps(newest),))
+        changed = [(t, n) for t, n in deltas.items() if t is not None and n]
+        if changed:
+            yield pd.DataFrame(changed, columns=["topic_id", "delta"])
 
 
 def topic_count_deltas(stream: DataFrame, model: TopicModel) -> DataFrame:
@@ -124,7 +127,8 @@ def topic_count_deltas(stream: DataFrame, model: TopicModel) -> DataFrame:
     tokens = T.tokenize(T.clean_html(F.col("content")))
     scored = posts.select("source", "id", F.unix_micros("ingested_at").alias("ingested_us"), "kafka_offset",
                           "kafka_partition", topic_scorer(model)(tokens).topic_id.alias("topic_id"))
-    return scored.groupBy("source", "id").applyInPandasWithState(
+    grouped = scored.withColumn("post_group", F.pmod(F.xxhash64("source", "id"), F.lit(POST_GROUPS)))
+    return grouped.groupBy("post_group").applyInPandasWithState(
         _post_versions, DELTA_OUT, POST_STATE, "append", GroupStateTimeout.NoTimeout)
 
 
