@@ -211,3 +211,15 @@ def test_capture_files_to_archive_and_outbox(spark):
                    ("feed.example", 2, None, '{"id":"2"}')]
     rejected = {(r.payload, r.payload_class) for r in spark.read.parquet(quarantine).collect()}
     assert rejected == {(" 1", "non_object"), (" {'id': 3}", "malformed")}
+
+
+def test_small_batches_are_scored_without_joins(spark, sf_small, tmp_path, monkeypatch):
+    records, model = spark.read.parquet(os.path.join(sf_small, "feed_records.parquet")), served_model(spark, sf_small)
+    joined, small = str(tmp_path / "joined"), str(tmp_path / "small")
+    monkeypatch.setattr(EN, "SMALL_BATCH", -1, raising=False)
+    EN.store_handler(model, joined)(records, 0)
+    monkeypatch.undo()
+    monkeypatch.setattr(EN, "assign_topics", None)
+    EN.store_handler(model, small)(records, 0)
+    assert _same(S.read_posts(spark, joined), S.read_posts(spark, small))
+    assert _same(S.read_rejects(spark, joined), S.read_rejects(spark, small))
