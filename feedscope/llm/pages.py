@@ -30,7 +30,7 @@ _MARKS = frozenset("""ad ads adv advert adverts advertisement advertising banner
     consent notice notices notification alert popup modal overlay share sharing social related recommended newsletter
     subscribe subscription widget toolbar pagination pager contentinfo complementary search login signup""".split())
 #: Words that only say what shape or place a marked part has. A name with any other word, such as ``social-history``, marks nothing.
-_SHAPES = frozenset("""area bar block bottom box btn button buttons column container content div field footer form global group header
+_SHAPES = frozenset("""area bar block body bottom box btn button buttons column container content div field footer form global group header
     icon icons inline inner item items label large left link links list main mobile outer page panel post posts right row section
     site slot small text thread title top unit wrap wrapper zone""".split())
 #: Those of the marks whose parts may hold more text than the article.
