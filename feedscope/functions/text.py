@@ -24,7 +24,8 @@ URL_PATTERN = r"https?://[!$-_a-z]+"
 
 # Leading or trailing white space: Unicode white space plus the information
 # separators U+001C to U+001F, which Python's str.strip also removes.
-EDGE_SPACE_PATTERN = r"^[\p{IsWhite_Space}\x{1C}-\x{1F}]+|[\p{IsWhite_Space}\x{1C}-\x{1F}]+$"
+EDGE_SPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+              "\u2028\u2029\u202f\u205f\u3000")
 
 # A dashboard token: a run of letters, marks, digits or "_", optionally joined
 # to further runs by an apostrophe, a right single quotation mark or a dot.
@@ -96,8 +97,21 @@ def remove_urls(col: Column) -> Column:
 
 
 def trim_text(col: Column) -> Column:
-    """Strip leading and trailing Unicode white space (plain ``trim`` strips spaces only)."""
-    return F.regexp_replace(col, EDGE_SPACE_PATTERN, "")
+    """Strip leading and trailing Unicode white space (plain ``trim`` strips spaces only).
+
+    Looks at the ends of a text only; a regular expression would try every position in it.
+    """
+    return F.make_valid_utf8(F.trim(col, F.lit(EDGE_SPACE)))
+
+
+def trim_start(col: Column) -> Column:
+    """Strip leading white space only, as ``trim_text`` does."""
+    return F.make_valid_utf8(F.ltrim(col, F.lit(EDGE_SPACE)))
+
+
+def trim_end(col: Column) -> Column:
+    """Strip trailing white space only, as ``trim_text`` does."""
+    return F.make_valid_utf8(F.rtrim(col, F.lit(EDGE_SPACE)))
 
 
 def lower_simple(col: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedscope.functions import payloads as P
-from feedscope.functions.text import trim_text
+from feedscope.functions.text import trim_end, trim_start, trim_text
 
 # Lines per block of the blocked carry-forward scan.
 CARRY_BLOCK = 1 << 16
@@ -54,7 +54,8 @@ def _after_colon(line: Column) -> Column:
 
 def decode_event_stream(lines: DataFrame, block: int = CARRY_BLOCK) -> DataFrame:
     """One row per ``data:`` line with the event type in force: ``(source, capture, line_no, event_type, payload)``."""
-    trimmed = lines.withColumn("_t", trim_text(F.col("line")))
+    # Ends are trimmed on the payloads that are returned, not each time a line's kind is asked for.
+    trimmed = lines.withColumn("_t", trim_start(F.col("line")))
     marked = (trimmed
               .withColumn("_event", F.when(F.col("_t").startswith("event:"), trim_text(_after_colon(F.col("_t")))))
               .withColumn("_is_data", F.col("_t").startswith("data:")))
@@ -62,7 +63,7 @@ def decode_event_stream(lines: DataFrame, block: int = CARRY_BLOCK) -> DataFrame
     relevant = marked.filter(F.col("_event").isNotNull() | F.col("_is_data"))
     carried = carry_forward(relevant, "capture", "line_no", "_event", "event_type", block)
     return (carried.filter(F.col("_is_data"))
-            .select("source", "capture", "line_no", "event_type", _after_colon(F.col("_t")).alias("payload")))
+            .select("source", "capture", "line_no", "event_type", trim_end(_after_colon(F.col("_t"))).alias("payload")))
 
 
 def classify_event_payloads(decoded: DataFrame) -> DataFrame:

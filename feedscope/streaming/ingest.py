@@ -23,7 +23,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedscope.functions.text import trim_text
+from feedscope.functions.text import trim_start
 from feedscope.operators import events as E
 from feedscope.sources import fs
 from feedscope.sources.feed import to_kafka_messages
@@ -70,7 +70,7 @@ def with_event_in_force(lines: DataFrame, state_path: str, batch_id: int) -> Dat
         earlier = (seen.join(lines.select("capture").distinct(), "capture", "left_semi")
                    .groupBy("source", "capture").agg(F.max_by("line", F.struct("batch_id", "line_no")).alias("line"))
                    .select("source", "capture", F.lit(-1).cast("long").alias("line_no"), "line"))
-    (lines.filter(trim_text(F.col("line")).startswith("event:"))
+    (lines.filter(trim_start(F.col("line")).startswith("event:"))
      .groupBy("source", "capture").agg(F.max("line_no").alias("line_no"), F.max_by("line", "line_no").alias("line"))
      .withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(state_path))
@@ -147,37 +147,42 @@ def _folder_value(name: str) -> Column:
 
 
 def read_archive_files(spark: SparkSession, archive_path: str, stream: bool = False) -> DataFrame:
-    """Archive lines as ``(source, part, pos, value)``: one row per archived payload."""
+    """Whole archive files as ``(source, part, text)``."""
     reader = spark.readStream if stream else spark.read
     files = reader.option("recursiveFileLookup", True).text(archive_path, wholetext=True)
     path = F.col("_metadata.file_path")
-    named = files.select(
-        F.regexp_extract(path, r"source=([^/]+)/part=", 1).alias("source"),
-        F.regexp_extract(path, r"part=([^/]+)/", 1).alias("part"),
-        F.split(F.regexp_replace("value", r"\n$", ""), "\n").alias("_lines"))
-    return (named.select("source", "part", F.posexplode("_lines").alias("pos", "value"))
-            .select(_folder_value("source"), "part", "pos", "value"))
+    return (files.select(F.regexp_extract(path, r"source=([^/]+)/part=", 1).alias("source"),
+                         F.regexp_extract(path, r"part=([^/]+)/", 1).alias("part"), F.col("value").alias("text"))
+            .select(_folder_value("source"), "part", "text"))
 
 
-def with_origin(lines: DataFrame, archive_path: str) -> DataFrame:
-    """Add to archive lines the ``capture`` and ``line_no`` that they come from."""
-    spark = lines.sparkSession
-    batches = [r[0] for r in lines.select(F.substring_index("part", "-", 1).cast("long")).distinct().collect()]
+def archive_lines(files: DataFrame) -> DataFrame:
+    """The lines of archive files as ``(source, part, pos, value)``: one row per archived payload."""
+    # Every line ends with a line break, so what follows the last one is no line.
+    ended = F.when(F.endswith("text", F.lit("\n")), F.substring("text", F.lit(1), F.length("text") - 1)).otherwise(F.col("text"))
+    return files.withColumn("text", ended).select("source", "part", F.posexplode(F.split("text", "\n")).alias("pos", "value"))
+
+
+def lines_with_origin(files: DataFrame, archive_path: str) -> DataFrame:
+    """The lines of archive files with the ``capture`` and ``line_no`` that they come from."""
+    spark = files.sparkSession
+    # Asked of the files and not of their lines, so that no text is split for it.
+    batches = [r[0] for r in files.select(F.substring_index("part", "-", 1).cast("long")).distinct().collect()]
     origin = (spark.read.schema(ORIGIN_SCHEMA).parquet(os.path.join(archive_path, "_lines"))
               .filter(F.col("batch_id").isin(batches)).drop("batch_id"))
-    return lines.join(origin, ["source", "part", "pos"])
+    return archive_lines(files).join(origin, ["source", "part", "pos"])
 
 
 def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:
     """Archive lines as ``(source, capture, line_no, part, pos, value)``: one row per archived payload."""
-    return (with_origin(read_archive_files(spark, archive_path), archive_path)
+    return (lines_with_origin(read_archive_files(spark, archive_path), archive_path)
             .select("source", _capture_key(F.col("capture")).alias("capture"), "line_no", "part", "pos", "value"))
 
 
 def publish_handler(archive_path: str, outbox_path: str):
-    """Write each micro-batch of archive lines as keyless messages, with their place in archive order."""
-    def handle(lines: DataFrame, batch_id: int) -> None:
-        messages = with_origin(lines, archive_path).select(
+    """Write the lines of each micro-batch of archive files as keyless messages, with their place in archive order."""
+    def handle(files: DataFrame, batch_id: int) -> None:
+        messages = lines_with_origin(files, archive_path).select(
             F.col("source").alias("topic"), F.lit(None).cast("string").alias("key"), "value", "capture", "line_no")
         (messages.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
@@ -188,12 +193,12 @@ def publish_handler(archive_path: str, outbox_path: str):
 def run_publish(archive_path: str, spark: SparkSession, checkpoint: str, servers: str | None = None,
                 outbox_path: str | None = None, trigger: dict | None = None, name: str | None = None):
     """Follow the archive and publish its lines: to Kafka when ``servers`` is given, else to an outbox table."""
-    lines = read_archive_files(spark, archive_path, stream=True)
+    files = read_archive_files(spark, archive_path, stream=True)
     if servers:
-        writer = (to_kafka_messages(lines).writeStream.format("kafka")
+        writer = (to_kafka_messages(archive_lines(files)).writeStream.format("kafka")
                   .option("kafka.bootstrap.servers", servers))
     else:
-        writer = lines.writeStream.foreachBatch(publish_handler(archive_path, outbox_path))
+        writer = files.writeStream.foreachBatch(publish_handler(archive_path, outbox_path))
     writer = writer.option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
