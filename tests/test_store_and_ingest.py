@@ -117,3 +117,26 @@ def test_a_batch_is_cached_in_even_parts_however_its_files_are_split(spark, tmp_
         assert largest[0] < 200 and S.read_posts(spark, store).count() == 400
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+@pytest.mark.parametrize("job", ["store", "fan-out"])
+def test_tasks_of_a_batch_do_not_grow_with_its_payload(spark, tmp_path, monkeypatch, job):
+    day = dt.datetime(2026, 3, 2, 12)
+    rows = [("s", 0, k, day, bytearray(b'{"id":"%d","content":"tea"}' % k)) for k in range(400)]  # made-up posts
+    records = spark.createDataFrame(rows, "source string, kafka_partition int, kafka_offset long, ingested_at timestamp, value binary")
+    model = M.TopicModel(spark.createDataFrame([(0, 9)], "topic_id int, topic_size long"),
+                         spark.createDataFrame([(0, "tea", 2.0)], "topic_id int, term string, weight double"))
+    parts, split = [], EN.split_batch
+
+    def watched(records):
+        parts.append(records.rdd.getNumPartitions())
+        return split(records)
+
+    monkeypatch.setattr(EN, "split_batch", watched)
+    monkeypatch.setattr(EN, "SMALL_BATCH", 100)
+    monkeypatch.setattr(EN, "PART_BYTES", 500, raising=False)
+    store = str(tmp_path / "store")
+    S.ensure_store(spark, store)
+    (EN.store_handler(model, store) if job == "store" else EN.fan_out_handler(model, store, str(tmp_path / "archive")))(records, 0)
+    assert parts[0] == sum(len(r[4]) for r in rows) // 500 + 1
+    assert {(r.topic_id, r.top_keyword) for r in S.read_posts(spark, store).collect()} == {(0, "tea")}
