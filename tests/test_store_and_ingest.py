@@ -140,3 +140,27 @@ def test_tasks_of_a_batch_do_not_grow_with_its_payload(spark, tmp_path, monkeypa
     (EN.store_handler(model, store) if job == "store" else EN.fan_out_handler(model, store, str(tmp_path / "archive")))(records, 0)
     assert parts[0] == sum(len(r[4]) for r in rows) // 500 + 1
     assert {(r.topic_id, r.top_keyword) for r in S.read_posts(spark, store).collect()} == {(0, "tea")}
+
+
+def test_posts_are_not_chosen_again_once_all_are_in_the_snapshot(spark, tmp_path):
+    day = dt.datetime(2026, 3, 2, 12, 0, 0, 5)
+    rows = [("s", 0, k, day, bytearray(b'{"id":"%d","content":"tea"}' % (k % 20))) for k in range(40)]  # made-up posts
+    records = spark.createDataFrame(rows, "source string, kafka_partition int, kafka_offset long, ingested_at timestamp, value binary")
+    model = M.TopicModel(spark.createDataFrame([(0, 9)], "topic_id int, topic_size long"),
+                         spark.createDataFrame([(0, "tea", 2.0)], "topic_id int, term string, weight double"))
+    store, plan = str(tmp_path / "store"), lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    S.ensure_store(spark, store)
+    handle = EN.store_handler(model, store)
+    handle(records, 0)
+    assert {r.agrees for r in S.compact_and_compare(spark, store).collect()} == {True}
+    assert "Window" not in plan(S.read_posts(spark, store)) and S.read_posts(spark, store).count() == 20
+    handle(records.limit(5), 1)
+    assert "Window" in plan(S.read_posts(spark, store)) and S.read_posts(spark, store).count() == 20
+
+
+def test_digest_tells_rows_apart(spark):
+    day = "timestamp'2026-03-02 12:00:00.000001'"
+    values = [f"{day} AS t, 'a' AS x, CAST(NULL AS STRING) AS y", f"{day} AS t, CAST(NULL AS STRING) AS x, 'a' AS y",
+              f"{day} AS t, 'a' AS x, 'null' AS y", f"{day} + INTERVAL 1 MICROSECOND AS t, 'a' AS x, CAST(NULL AS STRING) AS y"]
+    rows = spark.sql(" UNION ALL ".join(f"SELECT {v}" for v in values))
+    assert rows.select(S.row_digest(rows.columns, rows.schema)).distinct().count() == 4
