@@ -23,6 +23,8 @@ DEFAULT_PARAMS = {"top_n_words": 10, "min_topic_size": 10, "n_gram_range": [1, 1
 
 # Largest term table still broadcast to every task.
 MAX_BROADCAST_TERMS = 2_000_000
+# Largest matrix of topics and terms that every task holds to score texts in place.
+MAX_MATRIX_VALUES = 5_000_000
 
 
 def topic_keywords(terms: DataFrame, n: int = 10) -> DataFrame:
@@ -50,6 +52,7 @@ class TopicModel:
     params: dict = field(default_factory=lambda: dict(DEFAULT_PARAMS))
     n_terms: int | None = None
     min_topic: int | None = None
+    matrix_values: int | None = None
 
     def _stats(self) -> None:
         """Term count and lowest topic id, computed together once (model-sized tables)."""
@@ -70,6 +73,13 @@ class TopicModel:
         """Broadcast hint for model-derived tables, only when the model is within bounds."""
         return F.broadcast(df) if self.broadcastable else df
 
+    @property
+    def fits_tasks(self) -> bool:
+        """Whether a matrix of all topics and terms is small enough for every task."""
+        if self.matrix_values is None:
+            self.matrix_values = self.topics.count() * self.terms.select("term").distinct().count()
+        return self.matrix_values <= MAX_MATRIX_VALUES
+
     def lowest_topic(self) -> int:
         """The smallest topic id (one value of a model-sized table)."""
         self._stats()

@@ -96,19 +96,19 @@ def enrich_posts(posts: DataFrame, model: TopicModel, key=POST_KEY, materialize:
     post columns and adds ``tokens, topic_id, similarity, status, keywords,
     topic_label, top_keyword``.
 
-    Scoring reads the tokenized posts twice (to score and to join the scores
-    back). With ``"checkpoint"`` they are cached while the enriched result is
-    written to the shared checkpoint folder, so cleaning and scoring run once
-    and every later reader (reports often read the result several times)
-    reads reliable storage that survives lost executors. With ``None`` the
-    result stays lazy, for callers that persist it themselves.
+    With ``"checkpoint"`` the result is written to the shared checkpoint folder, so
+    cleaning and scoring run once and every later reader (reports often read the
+    result several times) reads reliable storage that survives lost executors.
+    With ``None`` the result stays lazy, for callers that persist it themselves.
     """
     tokens = with_tokens(posts)
     if materialize != "checkpoint":
-        return attach_keywords(assign_topics(tokens, model, key), model)
+        return attach_keywords(score_topics(tokens, model, key), model)
     checkpoint_root(posts.sparkSession)
-    tokens = tokens.persist()
-    enriched = attach_keywords(assign_topics(tokens, model, key), model).checkpoint()
+    if model.fits_tasks:
+        return attach_keywords(score_topics(tokens, model, key), model).checkpoint()
+    tokens = tokens.persist()  # read twice: to score, and to join the scores back
+    enriched = attach_keywords(score_topics(tokens, model, key), model).checkpoint()
     tokens.unpersist()
     return enriched
 
@@ -188,7 +188,7 @@ def topic_scorer(model: TopicModel):
     """
     if not model.broadcastable:
         raise ValueError("model too large to ship to every task")
-    rows = model.term_weights().collect()
+    rows = model.term_weights().filter(F.col("term").isNotNull() & F.col("weight").isNotNull()).collect()
     topic_ids = sorted(r[0] for r in model.topics.select("topic_id").distinct().collect())
     vocab = sorted({r.term for r in rows})
     col_of = {t: i for i, t in enumerate(vocab)}
@@ -243,3 +243,10 @@ def assign_topics_in_place(df: DataFrame, scorer) -> DataFrame:
     return (df.withColumn("_scored", scorer(F.col("tokens")))
             .select(*df.columns, F.col("_scored.topic_id").alias("topic_id"), F.col("_scored.similarity").alias("similarity"),
                     F.when(F.col("tokens").isNull(), F.lit(NO_CONTENT)).otherwise(F.lit(OK)).alias("status")))
+
+
+def score_topics(df: DataFrame, model: TopicModel, key=POST_KEY) -> DataFrame:
+    """``assign_topics``, without moving or sorting any row if the model's weights fit every task."""
+    if not model.fits_tasks:
+        return assign_topics(df, model, key)
+    return assign_topics_in_place(df.select(*key, *[c for c in df.columns if c not in key]), topic_scorer(model))

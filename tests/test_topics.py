@@ -170,3 +170,18 @@ def test_frequent_terms_prunes_within_bounds(spark):
     for term, est in got.items():
         assert exact[term] - occurrences / (capacity + 1) <= est <= exact[term]
     assert {f"hot{i}" for i in range(5)} <= set(got)
+
+
+def test_posts_are_enriched_where_they_are_unless_the_model_is_large(spark, monkeypatch):
+    model = M.TopicModel(spark.createDataFrame([(0, 9), (1, 5)], "topic_id int, topic_size long"),
+                         spark.createDataFrame([(0, "tea", 2.0), (1, "tea", 1.0), (1, "milk", 1.0)], "topic_id int, term string, weight double"))
+    posts = spark.createDataFrame([("s", "1", "Tea"), ("s", "2", "tea, milk"), ("s", "3", "rain"), ("s", "4", None)],
+                                  "source string, id string, content string")
+    tokens = TP.with_tokens(posts)
+    plan = lambda: TP.score_topics(tokens, model)._jdf.queryExecution().optimizedPlan().toString()
+    in_place = TP.score_topics(tokens, model)
+    assert "Join" not in plan() and [(r.topic_id, r.status) for r in in_place.orderBy("id").collect()] == [
+        (0, "ok"), (1, "ok"), (-1, "ok"), (None, "no_content")]
+    monkeypatch.setattr(M, "MAX_MATRIX_VALUES", 3)
+    assert "Join" in plan()
+    assert sorted(map(tuple, TP.score_topics(tokens, model).collect()), key=str) == sorted(map(tuple, in_place.collect()), key=str)
