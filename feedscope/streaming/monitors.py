@@ -23,6 +23,7 @@ from feedscope.operators.model import TopicModel
 from feedscope.operators.analytics import utc_day
 from feedscope.operators.topics import topic_scorer
 from feedscope.sources import fs
+from feedscope.streaming.enrichment import measured
 
 
 def _merge_interval(intervals: list, x: int) -> bool:
@@ -161,12 +162,21 @@ def run_keyed_updates(updates: DataFrame, path: str, checkpoint: str, trigger: d
     return writer.trigger(**(trigger or {"processingTime": "1 second"})).start()
 
 
+#: Rows that one task of the hourly terms keeps apart at a time.
+PART_ROWS = 1 << 20
+
+
 def hourly_post_terms(batch: DataFrame) -> DataFrame:
-    """Distinct ``(window_start, source, id, term)`` of one batch of records, by their own content."""
+    """Distinct ``(window_start, source, id, term)`` of one batch of records, by their own content.
+
+    Terms are dealt out by post, into parts that do not grow with the batch, before they are told apart.
+    """
     posts = R.parse_posts(batch, distinct=False).filter(F.col("id").isNotNull())
-    return (posts.select(F.window("ingested_at", "1 hour").start.alias("window_start"), "source", "id",
-                         F.explode(F.array_distinct(T.tokenize(T.clean_html(F.col("content"))))).alias("term"))
-            .distinct())
+    terms = posts.select(F.window("ingested_at", "1 hour").start.alias("window_start"), "source", "id",
+                         F.array_distinct(T.tokenize(T.clean_html(F.col("content")))).alias("terms"))
+    _, parts = measured(batch)
+    return (terms.repartition(parts, "window_start", "source", "id")
+            .select("window_start", "source", "id", F.explode("terms").alias("term")).distinct())
 
 
 def top_terms_of_windows(post_terms: DataFrame, n: int = 10) -> DataFrame:
@@ -201,9 +211,11 @@ def hourly_trending_handler(path: str, n: int = 10):
             touched.unpersist()
             cached.unpersist()
             return
-        log = (spark.read.parquet(log_path).filter(F.col("window_day").isin(days))
-               .join(F.broadcast(touched.select("window_start")), "window_start", "left_semi"))
-        top = top_terms_of_windows(log.select("window_start", "source", "id", "term").distinct(), n)
+        log = spark.read.parquet(log_path).filter(F.col("window_day").isin(days))
+        parts = max(spark.sparkContext.defaultParallelism, log.count() // PART_ROWS + 1)
+        log = (log.join(F.broadcast(touched.select("window_start")), "window_start", "left_semi")
+               .select("window_start", "source", "id", "term").repartition(parts, "window_start", "source", "id"))
+        top = top_terms_of_windows(log.distinct(), n)
         _upsert_by_batch(top, top_path, batch_id)
         touched.unpersist()
         cached.unpersist()

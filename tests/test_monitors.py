@@ -4,6 +4,7 @@ from datetime import datetime, timedelta
 
 from feedscope.plans.serving import served_model
 from feedscope.sources.feed import RECORD_SCHEMA, read_feed_stream
+from feedscope.streaming import enrichment as EN
 from feedscope.streaming import monitors as MO
 
 START = datetime(2026, 3, 2, 10)
@@ -41,3 +42,12 @@ def test_posts_share_state_rows(spark, sf_small, tmp_path, monkeypatch):
         query = MO.run_keyed_updates(counts, out, str(tmp_path / "checkpoint"), {"availableNow": True})
         assert _state_rows(query) == 4
     assert sum(r.n_posts for r in MO.read_latest_rows(spark, out, ["topic_id"]).collect()) == 100
+
+
+def test_hourly_terms_are_told_apart_in_parts_that_do_not_grow(spark, monkeypatch):
+    rows = [("s", 0, k, START, bytearray(b'{"id":"%d","content":"tea and tea"}' % (k % 50))) for k in range(400)]  # made-up posts
+    records = spark.createDataFrame(rows, RECORD_SCHEMA)
+    monkeypatch.setattr(EN, "PART_BYTES", 500)
+    terms = MO.hourly_post_terms(records)
+    assert terms.rdd.getNumPartitions() == sum(len(r[4]) for r in rows) // 500 + 1
+    assert sorted((int(r.id), r.term) for r in terms.collect()) == [(k, t) for k in range(50) for t in ("and", "tea")]
